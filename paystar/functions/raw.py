@@ -50,7 +50,7 @@ def id_ok(col: str | Column) -> Column:
 
 def date_ok(col: str | Column) -> Column:
     c = _c(col)
-    return c.rlike(DATE_SHAPE) & F.try_to_date(c, F.lit(DATE_PATTERN)).isNotNull()
+    return c.rlike(DATE_SHAPE) & F.try_to_date(c, DATE_PATTERN).isNotNull()
 
 
 def _amount_text(col: str | Column) -> Column:
@@ -86,7 +86,7 @@ def parse_date(col: str | Column, strict: bool = False) -> Column:
     c = _c(col)
     if strict:
         return _or_fail(date_ok(c), F.to_date(c, DATE_PATTERN), "date does not parse")
-    return F.try_to_date(c, F.lit(DATE_PATTERN))
+    return F.try_to_date(c, DATE_PATTERN)
 
 
 def parse_amount(col: str | Column, strict: bool = False) -> Column:

@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystar.functions.dates import in_year
+from paystar.operators import counters, integrity, load
 from paystar.plans import reports
-from paystar.schema import Star, read_star
+from paystar.plans import staging as staging_plans
+from paystar.schema import Star, read_staging, read_star, read_table, table_path
+from paystar.session import new_work_dir
 
 
 def _star(spark: SparkSession, tables: str) -> Star:
@@ -92,3 +95,140 @@ def payment_bands(spark: SparkSession, tables: str, focus_states=reports.FOCUS_S
 
 def state_statistics(spark: SparkSession, tables: str, year: int = 2024) -> DataFrame:
     return reports.state_statistics(_star(spark, tables), year)
+
+
+# ---------------------------------------------------------------- load
+
+def _staging(spark: SparkSession, tables: str) -> DataFrame:
+    return read_staging(spark, tables)
+
+
+def add_new_municipalities(spark: SparkSession, tables: str) -> DataFrame:
+    star = _star(spark, tables)
+    return load.add_new_municipalities(_staging(spark, tables), star.municipalities)
+
+
+def add_new_beneficiaries(spark: SparkSession, tables: str) -> DataFrame:
+    star = _star(spark, tables)
+    return load.add_new_beneficiaries(_staging(spark, tables), star.beneficiaries)
+
+
+def build_payments(spark: SparkSession, tables: str) -> DataFrame:
+    return load.build_payments(_staging(spark, tables))
+
+
+def assign_payment_ids(spark: SparkSession, tables: str) -> DataFrame:
+    star = _star(spark, tables)
+    typed = load.build_payments(_staging(spark, tables))
+    return load.assign_payment_ids(typed, load.max_payment_id(star.payments))
+
+
+def load_star(spark: SparkSession, tables: str) -> DataFrame:
+    """Load the landed batch into a new snapshot below the shared work folder."""
+    result, _ = load.load_star(spark, _staging(spark, tables), _star(spark, tables),
+                               new_work_dir(spark, "load_star"))
+    return result
+
+
+# ---------------------------------------------------------------- integrity
+
+def check_primary_keys(spark: SparkSession, tables: str) -> DataFrame:
+    return integrity.check_primary_keys(_star(spark, tables))
+
+
+def check_required_columns(spark: SparkSession, tables: str) -> DataFrame:
+    return integrity.check_required_columns(_star(spark, tables))
+
+
+def find_orphan_payments(spark: SparkSession, tables: str) -> DataFrame:
+    return integrity.find_orphan_payments(_star(spark, tables))
+
+
+def list_unparseable_staging_rows(spark: SparkSession, tables: str) -> DataFrame:
+    return integrity.unparseable_staging_rows(_staging(spark, tables))
+
+
+def apply_removal_requests(spark: SparkSession, tables: str) -> DataFrame:
+    """Judge the removal requests and write both dimensions without the removed keys."""
+    star = _star(spark, tables)
+    decisions, after = integrity.apply_removal_requests(read_table(spark, tables, "removal_requests"), star)
+    decisions = decisions.checkpoint(eager=True)
+    out = new_work_dir(spark, "removals")
+    after.beneficiaries.write.parquet(table_path(out, "beneficiaries"))
+    after.municipalities.write.parquet(table_path(out, "municipalities"))
+    return decisions
+
+
+def apply_municipality_recodes(spark: SparkSession, tables: str) -> DataFrame:
+    """Re-key municipalities, write the new star snapshot and rebuild the counter."""
+    star = _star(spark, tables)
+    decisions, after = integrity.apply_municipality_recodes(
+        spark, read_table(spark, tables, "municipality_recodes"), star)
+    out = new_work_dir(spark, "recodes")
+    after.municipalities.write.parquet(table_path(out, "municipalities"))
+    load.append_payments(after.payments, table_path(out, "payments"))
+    star.beneficiaries.write.parquet(table_path(out, "beneficiaries"))
+    rebuilt = counters.beneficiary_counts_full(read_star(spark, out))
+    rebuilt.write.parquet(table_path(out, "beneficiary_counts"))
+    return decisions
+
+
+# ---------------------------------------------------------------- counter
+
+def beneficiary_counts_full(spark: SparkSession, tables: str) -> DataFrame:
+    """Build the counter and store it as its own table."""
+    counts = counters.beneficiary_counts_full(_star(spark, tables))
+    path = table_path(new_work_dir(spark, "counts"), "beneficiary_counts")
+    counts.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def apply_count_delta(spark: SparkSession, tables: str) -> DataFrame:
+    star = _star(spark, tables)
+    full = counters.beneficiary_counts_full(star).checkpoint(eager=True)
+    return counters.apply_count_delta(full, _staging(spark, tables), star)
+
+
+def median_from_counts(spark: SparkSession, tables: str, exclude_states=("DF",)) -> DataFrame:
+    star = _star(spark, tables)
+    full = counters.beneficiary_counts_full(star).checkpoint(eager=True)
+    return counters.median_from_counts(full, star.municipalities, exclude_states)
+
+
+def counter_drift(spark: SparkSession, tables: str) -> DataFrame:
+    """Maintained counter after the batch against a rebuild over the loaded star."""
+    star = _star(spark, tables)
+    staging = _staging(spark, tables)
+    full = counters.beneficiary_counts_full(star).checkpoint(eager=True)
+    maintained = counters.apply_count_delta(full, staging, star).checkpoint(eager=True)
+    _, after = load.load_star(spark, staging, star, new_work_dir(spark, "drift_load"))
+    rebuilt = counters.beneficiary_counts_full(after)
+    return counters.counter_drift(maintained, rebuilt)
+
+
+# ---------------------------------------------------------------- raw batch reports
+
+def staging_profile(spark: SparkSession, tables: str) -> DataFrame:
+    return staging_plans.staging_profile(_staging(spark, tables))
+
+
+def find_repeated_staging_rows(spark: SparkSession, tables: str) -> DataFrame:
+    return staging_plans.find_repeated_staging_rows(_staging(spark, tables))
+
+
+def find_staging_key_conflicts(spark: SparkSession, tables: str) -> DataFrame:
+    return staging_plans.find_staging_key_conflicts(_staging(spark, tables))
+
+
+def dimension_drift(spark: SparkSession, tables: str) -> DataFrame:
+    star = _star(spark, tables)
+    return staging_plans.dimension_drift(_staging(spark, tables), star.beneficiaries, star.municipalities)
+
+
+def late_file_report(spark: SparkSession, tables: str) -> DataFrame:
+    return staging_plans.late_file_report(_staging(spark, tables))
+
+
+def load_audit_by_file(spark: SparkSession, tables: str) -> DataFrame:
+    star = _star(spark, tables)
+    return staging_plans.load_audit_by_file(_staging(spark, tables), star.beneficiaries, star.municipalities)
