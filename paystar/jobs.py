@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from paystar.functions.dates import in_year
 from paystar.operators import counters, integrity, load
-from paystar.plans import reports
+from paystar.plans import anomaly, distribution, forecast, monthly, people, quality, reports, rollups
 from paystar.plans import staging as staging_plans
 from paystar.schema import Star, read_staging, read_star, read_table, table_path
+from paystar.sources import flatfiles
 from paystar.session import new_work_dir
 
 
@@ -232,3 +233,175 @@ def late_file_report(spark: SparkSession, tables: str) -> DataFrame:
 def load_audit_by_file(spark: SparkSession, tables: str) -> DataFrame:
     star = _star(spark, tables)
     return staging_plans.load_audit_by_file(_staging(spark, tables), star.beneficiaries, star.municipalities)
+
+
+# ---------------------------------------------------------------- month views and cohorts
+
+def monthly_spend_by_state(spark: SparkSession, tables: str) -> DataFrame:
+    return monthly.monthly_spend_by_state(_star(spark, tables))
+
+
+def retroactive_payments_summary(spark: SparkSession, tables: str) -> DataFrame:
+    return monthly.retroactive_payments_summary(_star(spark, tables))
+
+
+def posting_lag_distribution(spark: SparkSession, tables: str) -> DataFrame:
+    return monthly.posting_lag_distribution(_star(spark, tables))
+
+
+def back_pay_revisions(spark: SparkSession, tables: str) -> DataFrame:
+    return monthly.back_pay_revisions(_star(spark, tables))
+
+
+def posting_month_cash_totals(spark: SparkSession, tables: str) -> DataFrame:
+    return monthly.posting_month_cash_totals(_star(spark, tables))
+
+
+def municipality_month_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Build the summary and store it as a table partitioned by month."""
+    path = table_path(new_work_dir(spark, "month_summary"), "municipality_month_summary")
+    monthly.write_month_summary(monthly.municipality_month_summary(_star(spark, tables).payments), path)
+    return spark.read.parquet(path).select(*MONTH_SUMMARY_COLUMNS)
+
+
+MONTH_SUMMARY_COLUMNS = ["municipality_id", "month", "payments", "beneficiaries", "total_amount",
+                         "first_posting_month", "last_posting_month"]
+
+
+def refresh_month_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Store the summary of the star, then upsert it with the typed raw batch."""
+    star = _star(spark, tables)
+    path = table_path(new_work_dir(spark, "month_summary"), "municipality_month_summary")
+    monthly.write_month_summary(monthly.municipality_month_summary(star.payments), path)
+    batch = load.build_payments(_staging(spark, tables))
+    return monthly.refresh_month_summary(path, star.payments, batch)
+
+
+def cohort_retention(spark: SparkSession, tables: str) -> DataFrame:
+    return monthly.cohort_retention(_star(spark, tables))
+
+
+def entries_and_exits_by_month(spark: SparkSession, tables: str) -> DataFrame:
+    return monthly.entries_and_exits_by_month(_star(spark, tables))
+
+
+# ---------------------------------------------------------------- people
+
+def beneficiary_tenure(spark: SparkSession, tables: str) -> DataFrame:
+    return people.beneficiary_tenure(_star(spark, tables))
+
+
+def payment_interruptions(spark: SparkSession, tables: str) -> DataFrame:
+    return people.payment_interruptions(_star(spark, tables))
+
+
+def benefit_amount_changes(spark: SparkSession, tables: str) -> DataFrame:
+    return people.benefit_amount_changes(_star(spark, tables))
+
+
+def interstate_moves(spark: SparkSession, tables: str) -> DataFrame:
+    return people.interstate_moves(_star(spark, tables))
+
+
+def multi_municipality_beneficiaries(spark: SparkSession, tables: str, year: int = 2024) -> DataFrame:
+    return people.multi_municipality_beneficiaries(_star(spark, tables), year)
+
+
+def repeated_instalments(spark: SparkSession, tables: str) -> DataFrame:
+    return people.repeated_instalments(_star(spark, tables))
+
+
+def consecutive_dependency(spark: SparkSession, tables: str, year: int = 2024, months: int = 6) -> DataFrame:
+    return people.consecutive_dependency(_star(spark, tables), year, months)
+
+
+def top_beneficiaries_by_total(spark: SparkSession, tables: str, year: int = 2024, k: int = 100) -> DataFrame:
+    return people.top_beneficiaries_by_total(_star(spark, tables), year, k)
+
+
+# ---------------------------------------------------------------- distributions
+
+def amount_quartiles_by_state(spark: SparkSession, tables: str, year: int = 2024) -> DataFrame:
+    return distribution.amount_quartiles_by_state(_star(spark, tables), year)
+
+
+def amount_median_by_municipality(spark: SparkSession, tables: str, year: int = 2024) -> DataFrame:
+    return distribution.amount_median_by_municipality(_star(spark, tables), year)
+
+
+def amount_histogram(spark: SparkSession, tables: str, year: int = 2024, width: float = 100) -> DataFrame:
+    return distribution.amount_histogram(_star(spark, tables), year, width)
+
+
+def spend_gini_by_state(spark: SparkSession, tables: str, year: int = 2024) -> DataFrame:
+    return distribution.spend_gini_by_state(_star(spark, tables), year)
+
+
+def approx_amount_quartiles_by_state(spark: SparkSession, tables: str, year: int = 2024) -> DataFrame:
+    return distribution.approx_amount_quartiles_by_state(_star(spark, tables), year)
+
+
+def approx_distinct_beneficiaries_by_state_month(spark: SparkSession, tables: str) -> DataFrame:
+    return distribution.approx_distinct_beneficiaries_by_state_month(_star(spark, tables))
+
+
+def approx_median_beneficiaries(spark: SparkSession, tables: str, exclude_states=("DF",)) -> DataFrame:
+    return distribution.approx_median_beneficiaries(_star(spark, tables), exclude_states)
+
+
+def approx_heavy_municipalities(spark: SparkSession, tables: str, share: float = 0.01,
+                                error: float = 0.001) -> DataFrame:
+    return distribution.approx_heavy_municipalities(_star(spark, tables), share, error)
+
+
+def audit_sample_by_state(spark: SparkSession, tables: str, k: int = 50, year: int = 2024,
+                          seed: int = 17) -> DataFrame:
+    return distribution.audit_sample_by_state(_star(spark, tables), k, year, seed)
+
+
+# ---------------------------------------------------------------- rollups
+
+def state_municipality_rollup(spark: SparkSession, tables: str, year: int = 2024) -> DataFrame:
+    return rollups.state_municipality_rollup(_star(spark, tables), year)
+
+
+def top_municipalities_per_state(spark: SparkSession, tables: str, year: int = 2024, k: int = 5) -> DataFrame:
+    return rollups.top_municipalities_per_state(_star(spark, tables), year, k)
+
+
+def year_over_year_municipality_change(spark: SparkSession, tables: str, year_a: int = 2023,
+                                       year_b: int = 2024) -> DataFrame:
+    return rollups.year_over_year_municipality_change(_star(spark, tables), year_a, year_b)
+
+
+def unpaid_municipalities(spark: SparkSession, tables: str, year: int = 2024) -> DataFrame:
+    return rollups.unpaid_municipalities(_star(spark, tables), year)
+
+
+# ---------------------------------------------------------------- people registered twice
+
+def possible_duplicate_beneficiaries(spark: SparkSession, tables: str) -> DataFrame:
+    return quality.possible_duplicate_beneficiaries(_star(spark, tables).beneficiaries)
+
+
+def beneficiary_name_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    return quality.beneficiary_name_clusters(_star(spark, tables).beneficiaries)
+
+
+# ---------------------------------------------------------------- forecasting and scoring
+
+def spend_forecast_by_state(spark: SparkSession, tables: str, horizon: int = 3, window: int = 12) -> DataFrame:
+    return forecast.spend_forecast_by_state(_star(spark, tables), horizon, window)
+
+
+def payment_anomaly_scoring(spark: SparkSession, tables: str) -> DataFrame:
+    return anomaly.payment_anomaly_scoring(_star(spark, tables))
+
+
+# ---------------------------------------------------------------- flat files
+
+def publish_flat_extract(spark: SparkSession, tables: str) -> DataFrame:
+    """Write the star as raw-layout text files by state and month; return the published rows."""
+    flat = flatfiles.to_flat_rows(_star(spark, tables))
+    flatfiles.write_payment_files(flat, f"{new_work_dir(spark, 'extract')}/payments")
+    return flat
