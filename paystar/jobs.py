@@ -18,6 +18,8 @@ from paystar.plans import staging as staging_plans
 from paystar.schema import Star, read_staging, read_star, read_table, table_path
 from paystar.sources import flatfiles
 from paystar.session import new_work_dir
+from paystar.streaming import jobs as streams
+from paystar.streaming.common import run_until_done
 
 
 def _star(spark: SparkSession, tables: str) -> Star:
@@ -405,3 +407,59 @@ def publish_flat_extract(spark: SparkSession, tables: str) -> DataFrame:
     flat = flatfiles.to_flat_rows(_star(spark, tables))
     flatfiles.write_payment_files(flat, f"{new_work_dir(spark, 'extract')}/payments")
     return flat
+
+
+# ---------------------------------------------------------------- streams
+
+def _landing(tables: str) -> str:
+    """The landed raw batch as a stream source.
+
+    A file stream source takes a folder or a glob, not a single file; the
+    one-character class turns the table's path into a glob matching just it.
+    """
+    path = table_path(tables, "payment_staging")
+    return f"{path[:-1]}[{path[-1]}]"
+
+
+def _stream_dirs(spark: SparkSession, label: str) -> tuple[str, str]:
+    root = new_work_dir(spark, label)
+    return f"{root}/out", f"{root}/checkpoint"
+
+
+def stream_beneficiary_counts(spark: SparkSession, tables: str) -> DataFrame:
+    star = _star(spark, tables)
+    out, ck = _stream_dirs(spark, "stream_counts")
+    run_until_done(streams.stream_beneficiary_counts(spark, _landing(tables), star, out, ck))
+    return streams.stream_beneficiary_counts_result(spark, out)
+
+
+def stream_new_beneficiaries(spark: SparkSession, tables: str) -> DataFrame:
+    out, ck = _stream_dirs(spark, "stream_new_people")
+    run_until_done(streams.stream_new_beneficiaries(spark, _landing(tables), _star(spark, tables).beneficiaries,
+                                                    out, ck))
+    return streams.stream_new_beneficiaries_result(spark, out)
+
+
+def stream_daily_arrivals(spark: SparkSession, tables: str) -> DataFrame:
+    out, ck = _stream_dirs(spark, "stream_arrivals")
+    run_until_done(streams.stream_daily_arrivals(spark, _landing(tables), out, ck))
+    return streams.stream_daily_arrivals_result(spark, out)
+
+
+def stream_monthly_totals(spark: SparkSession, tables: str) -> DataFrame:
+    out, ck = _stream_dirs(spark, "stream_monthly")
+    run_until_done(streams.stream_monthly_totals(spark, _landing(tables), out, ck))
+    return streams.stream_monthly_totals_result(spark, out)
+
+
+def stream_payment_outliers(spark: SparkSession, tables: str, factor: float = 2) -> DataFrame:
+    out, ck = _stream_dirs(spark, "stream_outliers")
+    run_until_done(streams.stream_payment_outliers(spark, _landing(tables), out, ck, factor))
+    return streams.stream_payment_outliers_result(spark, out, factor)
+
+
+def stream_load_star(spark: SparkSession, tables: str) -> DataFrame:
+    star = _star(spark, tables)
+    out, ck = _stream_dirs(spark, "stream_load")
+    run_until_done(streams.stream_load_star(spark, _landing(tables), star, out, ck))
+    return streams.stream_load_star_result(spark, star, out)
