@@ -175,3 +175,44 @@ def load_star(spark: SparkSession, staging: DataFrame, star: Star, out_root: str
                  municipalities=spark.read.parquet(table_path(out_root, "municipalities")),
                  beneficiaries=spark.read.parquet(table_path(out_root, "beneficiaries")))
     return result, after
+
+
+# Reference statements for DuckDB over tables registered under their own names.
+TYPED_STAGING_SQL = """typed AS (
+  SELECT *, strptime(posting_month, '%Y-%m-%d')::DATE AS pm, strptime(reference_month, '%Y-%m-%d')::DATE AS rm,
+         municipality_id::INT AS code, beneficiary_id::BIGINT AS bid, replace(amount, ',', '.')::DECIMAL(10,2) AS amt
+  FROM payment_staging WHERE beneficiary_id IS NOT NULL AND beneficiary_id <> '')"""
+
+NEW_MUNICIPALITIES_SQL = """new_m AS (
+  SELECT municipality_id::INT AS municipality_id, municipality_name, state FROM payment_staging
+  WHERE municipality_id::INT NOT IN (SELECT municipality_id FROM municipalities)
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY municipality_id::INT ORDER BY municipality_name, state) = 1)"""
+
+NEW_BENEFICIARIES_SQL = """new_b AS (
+  SELECT bid AS beneficiary_id, beneficiary_name, tax_id FROM typed
+  WHERE bid NOT IN (SELECT beneficiary_id FROM beneficiaries)
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY bid ORDER BY beneficiary_name, tax_id NULLS LAST) = 1)"""
+
+ADD_NEW_MUNICIPALITIES_SQL = f"""
+WITH {NEW_MUNICIPALITIES_SQL}
+SELECT municipality_id, municipality_name, state FROM municipalities UNION ALL SELECT * FROM new_m
+"""
+
+ADD_NEW_BENEFICIARIES_SQL = f"""
+WITH {TYPED_STAGING_SQL}, {NEW_BENEFICIARIES_SQL}
+SELECT beneficiary_id, beneficiary_name, tax_id FROM beneficiaries UNION ALL SELECT * FROM new_b
+"""
+
+BUILD_PAYMENTS_SQL = f"""
+WITH {TYPED_STAGING_SQL}
+SELECT pm AS posting_month, rm AS reference_month, code AS municipality_id, bid AS beneficiary_id, amt AS amount FROM typed
+"""
+
+LOAD_STAR_SQL = f"""
+WITH {TYPED_STAGING_SQL}, {NEW_MUNICIPALITIES_SQL}, {NEW_BENEFICIARIES_SQL}
+SELECT table_name, rows_before, rows_added, rows_before + rows_added AS rows_after FROM (
+  SELECT 'municipalities' AS table_name, (SELECT COUNT(*) FROM municipalities) AS rows_before,
+         (SELECT COUNT(*) FROM new_m) AS rows_added
+  UNION ALL SELECT 'beneficiaries', (SELECT COUNT(*) FROM beneficiaries), (SELECT COUNT(*) FROM new_b)
+  UNION ALL SELECT 'payments', (SELECT COUNT(*) FROM payments), (SELECT COUNT(*) FROM typed))
+"""

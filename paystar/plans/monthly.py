@@ -265,3 +265,19 @@ x AS (SELECT g.state, g.month,
       FROM g)
 SELECT * FROM x
 """
+
+
+def _refresh_sql() -> str:
+    from paystar.operators.load import TYPED_STAGING_SQL
+    return f"""
+WITH {TYPED_STAGING_SQL},
+allp AS (SELECT reference_month, posting_month, municipality_id, beneficiary_id, amount FROM payments
+         UNION ALL SELECT rm, pm, code, bid, amt FROM typed)
+SELECT municipality_id, date_trunc('month', reference_month)::DATE AS month, COUNT(*) AS payments,
+       COUNT(DISTINCT beneficiary_id) AS beneficiaries, SUM(amount) AS total_amount,
+       MIN(posting_month) AS first_posting_month, MAX(posting_month) AS last_posting_month
+FROM allp GROUP BY ALL
+"""
+
+
+REFRESH_MONTH_SUMMARY_SQL = _refresh_sql()

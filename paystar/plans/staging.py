@@ -87,8 +87,9 @@ def late_file_report(staging: DataFrame) -> DataFrame:
         F.min("received_at").alias("received_at"),
         F.count(F.lit(1)).alias("rows"),
         F.count_if(~has_id("beneficiary_id")).alias("skipped_rows"))
-    due = F.add_months(F.col("posting_month"), 1).cast("timestamp")
-    days = F.floor((F.unix_micros(F.col("received_at")) - F.unix_micros(due)) / F.lit(86_400_000_000)).cast("int")
+    # Midnight UTC of the first day after the posting month, in microseconds.
+    due = F.unix_date(F.add_months(F.col("posting_month"), 1)).cast("bigint") * F.lit(86_400_000_000)
+    days = F.floor((F.unix_micros(F.col("received_at")) - due) / F.lit(86_400_000_000)).cast("int")
     return per_file.select("source_file", "posting_month", "received_at", "rows", "skipped_rows",
                            days.alias("days_late"), (days > 30).alias("is_late"))
 
@@ -115,3 +116,61 @@ def load_audit_by_file(staging: DataFrame, beneficiaries: DataFrame, municipalit
                     F.coalesce("new_municipalities", F.lit(0)).cast("bigint").alias("new_municipalities")))
 
 
+
+
+# Reference statements for DuckDB over tables registered under their own names.
+_STAGING_COLUMNS = ["source_file", "line_no", "received_at", "posting_month", "reference_month", "state",
+                    "municipality_id", "municipality_name", "tax_id", "beneficiary_id", "beneficiary_name", "amount"]
+_TEXT = set(_STAGING_COLUMNS) - {"line_no", "received_at"}
+
+STAGING_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, COUNT(*) AS rows, COUNT(*) FILTER (WHERE {c} IS NULL) AS nulls, "
+    f"{f'COUNT(*) FILTER (WHERE {c} = {chr(39) * 2})' if c in _TEXT else '0'} AS empties, "
+    f"COUNT(DISTINCT {c}) AS distinct_values FROM payment_staging" for c in _STAGING_COLUMNS)
+
+FIND_REPEATED_STAGING_ROWS_SQL = f"""
+SELECT source_file, line_no, COUNT(*) AS copies FROM payment_staging
+GROUP BY {", ".join(_STAGING_COLUMNS)} HAVING COUNT(*) > 1
+"""
+
+FIND_STAGING_KEY_CONFLICTS_SQL = """
+WITH m AS (SELECT municipality_id::INT AS k, municipality_name AS a, state AS b, COUNT(*) AS n FROM payment_staging GROUP BY ALL),
+b AS (SELECT beneficiary_id::BIGINT AS k, beneficiary_name AS a, tax_id AS b, COUNT(*) AS n FROM payment_staging
+      WHERE beneficiary_id IS NOT NULL AND beneficiary_id <> '' GROUP BY ALL)
+SELECT 'municipality' AS entity, k::BIGINT AS key_value, COUNT(*) AS variants, SUM(n) AS rows FROM m GROUP BY k HAVING COUNT(*) > 1
+UNION ALL
+SELECT 'beneficiary', k, COUNT(*), SUM(n) FROM b GROUP BY k HAVING COUNT(*) > 1
+"""
+
+DIMENSION_DRIFT_SQL = """
+WITH b AS (SELECT s.beneficiary_id::BIGINT AS k, s.beneficiary_name AS sn, s.tax_id AS st, d.beneficiary_name AS dn, d.tax_id AS dt
+           FROM payment_staging s JOIN beneficiaries d ON d.beneficiary_id = s.beneficiary_id::BIGINT
+           WHERE s.beneficiary_id IS NOT NULL AND s.beneficiary_id <> ''),
+m AS (SELECT s.municipality_id::INT AS k, s.municipality_name AS sn, s.state AS st, d.municipality_name AS dn, d.state AS dt
+      FROM payment_staging s JOIN municipalities d ON d.municipality_id = s.municipality_id::INT)
+SELECT 'beneficiary' AS entity, k::BIGINT AS key_value, 'beneficiary_name' AS column_name, dn AS stored_value,
+       COUNT(DISTINCT COALESCE(sn, chr(0))) AS variants, COUNT(*) AS rows FROM b WHERE sn IS DISTINCT FROM dn GROUP BY k, dn
+UNION ALL SELECT 'beneficiary', k, 'tax_id', dt, COUNT(DISTINCT COALESCE(st, chr(0))), COUNT(*) FROM b WHERE st IS DISTINCT FROM dt GROUP BY k, dt
+UNION ALL SELECT 'municipality', k, 'municipality_name', dn, COUNT(DISTINCT COALESCE(sn, chr(0))), COUNT(*) FROM m WHERE sn IS DISTINCT FROM dn GROUP BY k, dn
+UNION ALL SELECT 'municipality', k, 'state', dt, COUNT(DISTINCT COALESCE(st, chr(0))), COUNT(*) FROM m WHERE st IS DISTINCT FROM dt GROUP BY k, dt
+"""
+
+LATE_FILE_REPORT_SQL = """
+WITH f AS (SELECT source_file, MIN(date_trunc('month', try_strptime(posting_month, '%Y-%m-%d')))::DATE AS posting_month,
+                  MIN(received_at) AS received_at, COUNT(*) AS rows,
+                  COUNT(*) FILTER (WHERE beneficiary_id IS NULL OR beneficiary_id = '') AS skipped_rows
+           FROM payment_staging GROUP BY 1)
+SELECT *, floor((epoch_us(received_at) - epoch_us((posting_month + INTERVAL 1 MONTH)::TIMESTAMP)) / 86400000000)::INT AS days_late,
+       floor((epoch_us(received_at) - epoch_us((posting_month + INTERVAL 1 MONTH)::TIMESTAMP)) / 86400000000) > 30 AS is_late
+FROM f
+"""
+
+LOAD_AUDIT_BY_FILE_SQL = """
+SELECT s.source_file, COUNT(*) AS lines,
+       COUNT(*) FILTER (WHERE beneficiary_id IS NULL OR beneficiary_id = '') AS skipped,
+       COUNT(*) FILTER (WHERE beneficiary_id <> '') AS loaded,
+       COALESCE(SUM(replace(amount, ',', '.')::DECIMAL(10,2)) FILTER (WHERE beneficiary_id <> ''), 0)::DECIMAL(20,2) AS loaded_amount,
+       COUNT(DISTINCT TRY_CAST(beneficiary_id AS BIGINT)) FILTER (WHERE beneficiary_id <> '' AND TRY_CAST(beneficiary_id AS BIGINT) NOT IN (SELECT beneficiary_id FROM beneficiaries)) AS new_beneficiaries,
+       COUNT(DISTINCT municipality_id::INT) FILTER (WHERE municipality_id::INT NOT IN (SELECT municipality_id FROM municipalities)) AS new_municipalities
+FROM payment_staging s GROUP BY 1
+"""

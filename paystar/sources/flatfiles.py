@@ -52,3 +52,12 @@ def write_payment_files(flat: DataFrame, path: str, partition_by: tuple[str, ...
     (flat.repartitionByRange(*partition_by, "beneficiary_id")
      .write.mode("errorifexists").option("maxRecordsPerFile", max_records_per_file)
      .options(**WRITE_OPTIONS).partitionBy(*partition_by).csv(path))
+
+
+# Reference statement for DuckDB over tables registered under their own names.
+PUBLISH_FLAT_EXTRACT_SQL = """
+SELECT strftime(p.posting_month, '%Y-%m-%d') AS posting_month, strftime(p.reference_month, '%Y-%m-%d') AS reference_month,
+       m.state, p.municipality_id::VARCHAR AS municipality_id, m.municipality_name, b.tax_id,
+       p.beneficiary_id::VARCHAR AS beneficiary_id, b.beneficiary_name, replace(p.amount::VARCHAR, '.', ',') AS amount
+FROM payments p JOIN beneficiaries b USING (beneficiary_id) JOIN municipalities m USING (municipality_id)
+"""

@@ -290,3 +290,56 @@ def stream_load_star_result(spark: SparkSession, star: Star, out_root: str) -> D
               ("beneficiaries", star.beneficiaries.count() + added("beneficiaries_added")),
               ("payments", star.payments.count() + added("payments"))]
     return spark.createDataFrame(counts, "table_name string, rows_after bigint")
+
+
+# Reference statements for DuckDB over tables registered under their own names:
+# the final result of each stream equals these batch statements.
+_KEPT = "beneficiary_id IS NOT NULL AND beneficiary_id <> ''"
+
+STREAM_DAILY_ARRIVALS_SQL = f"""
+SELECT (received_at AT TIME ZONE 'UTC')::DATE AS arrival_day, state, COUNT(*) AS rows,
+       COUNT(*) FILTER (WHERE NOT ({_KEPT}) OR beneficiary_id IS NULL) AS skipped_rows,
+       COALESCE(SUM(replace(amount, ',', '.')::DECIMAL(10,2)) FILTER (WHERE {_KEPT}), 0)::DECIMAL(20,2) AS amount
+FROM payment_staging GROUP BY ALL
+"""
+
+STREAM_MONTHLY_TOTALS_SQL = f"""
+SELECT state, date_trunc('month', strptime(reference_month, '%Y-%m-%d'))::DATE AS month,
+       SUM(replace(amount, ',', '.')::DECIMAL(10,2)) AS total_amount, COUNT(*) AS payments
+FROM payment_staging WHERE {_KEPT} GROUP BY ALL
+"""
+
+STREAM_NEW_BENEFICIARIES_SQL = f"""
+WITH t AS (SELECT beneficiary_id::BIGINT AS bid, received_at, source_file,
+                  strptime(reference_month, '%Y-%m-%d')::DATE AS rm, municipality_id::INT AS code
+           FROM payment_staging WHERE {_KEPT})
+SELECT bid AS beneficiary_id, MIN(received_at) AS first_received_at,
+       arg_min(source_file, (received_at, source_file)) AS first_source_file,
+       arg_min(code, (received_at, rm, code)) AS municipality_id, COUNT(*) AS sightings
+FROM t WHERE bid NOT IN (SELECT beneficiary_id FROM beneficiaries) GROUP BY bid
+"""
+
+STREAM_PAYMENT_OUTLIERS_SQL = f"""
+WITH t AS (SELECT source_file, line_no, municipality_id::INT AS municipality_id, beneficiary_id::BIGINT AS beneficiary_id,
+                  replace(amount, ',', '.')::DECIMAL(10,2) AS amount, year(strptime(reference_month, '%Y-%m-%d')) AS y
+           FROM payment_staging WHERE {_KEPT}),
+s AS (SELECT municipality_id, y, SUM(amount) AS total, COUNT(*) AS n FROM t GROUP BY ALL)
+SELECT DISTINCT t.source_file, t.line_no, t.municipality_id, t.beneficiary_id, t.amount, s.total::DOUBLE / s.n AS municipality_avg
+FROM t JOIN s USING (municipality_id, y) WHERE t.amount * s.n > 2 * s.total
+"""
+
+
+def _stream_counts_sql() -> str:
+    from paystar.operators.counters import _delta_sql
+    return _delta_sql("received_at, rm, code")
+
+
+STREAM_BENEFICIARY_COUNTS_SQL = _stream_counts_sql()
+
+
+def _stream_load_sql() -> str:
+    from paystar.operators.load import LOAD_STAR_SQL
+    return f"SELECT table_name, rows_after FROM ({LOAD_STAR_SQL})"
+
+
+STREAM_LOAD_STAR_SQL = _stream_load_sql()
