@@ -392,7 +392,7 @@ def beneficiary_name_clusters(spark: SparkSession, tables: str) -> DataFrame:
 
 # ---------------------------------------------------------------- forecasting and scoring
 
-def spend_forecast_by_state(spark: SparkSession, tables: str, horizon: int = 3, window: int = 12) -> DataFrame:
+def spend_forecast_by_state(spark: SparkSession, tables: str, horizon: int = 3, window: int = 6) -> DataFrame:
     return forecast.spend_forecast_by_state(_star(spark, tables), horizon, window)
 
 

@@ -63,7 +63,7 @@ def frequency_table(df: DataFrame, group_cols: Sequence[str], value_col: str) ->
 
 
 def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
-                    probabilities: dict[str, float]) -> DataFrame:
+                    probabilities: dict[str, float], rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
     """Exact, linearly interpolated quantiles per group.
 
     With the n values of a group sorted, the p-quantile is the value at
@@ -73,7 +73,7 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
     """
     group_cols = list(group_cols)
     freq = frequency_table(df, group_cols, value_col)
-    cum = cumulative_by_group(freq, group_cols, value_col, ["n"])
+    cum = cumulative_by_group(freq, group_cols, value_col, ["n"], rows_per_range)
     totals = freq.groupBy(*group_cols).agg(F.sum("n").alias("total"))
     targets = None
     for name, p in probabilities.items():

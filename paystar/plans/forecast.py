@@ -5,8 +5,9 @@ for up to several months after it.  The forecast therefore first "nowcasts"
 each month by dividing what has been booked so far by the share of a month's
 final amount that is normally booked at that age (estimated from older,
 settled months), then fits a least-squares trend per state over the last
-``window`` months and extends it ``horizon`` months ahead, with a band of
-two residual standard deviations.
+``window`` months (six by default, short enough to follow a turning
+trend) and extends it ``horizon`` months ahead, with a two-sigma
+prediction band of the fitted line.
 
 Everything is an aggregate over payments followed by work on one row per
 (state, month), so the cost is one scan of the facts.
@@ -38,7 +39,7 @@ def completion_factors(payments: DataFrame, as_of_month, settle_months: int = 6)
         (F.sum(F.when(F.col("lag") <= F.col("age"), F.col("amount"))) / F.sum("amount")).alias("factor"))
 
 
-def spend_forecast_by_state(star: Star, horizon: int = 3, window: int = 12, as_of=None) -> DataFrame:
+def spend_forecast_by_state(star: Star, horizon: int = 3, window: int = 6, as_of=None) -> DataFrame:
     """Monthly spend forecast per state for the ``horizon`` months after the data.
 
     ``as_of`` (a first-of-month date) limits the history to payments posted
@@ -63,17 +64,22 @@ def spend_forecast_by_state(star: Star, horizon: int = 3, window: int = 12, as_o
         F.sum(F.col("x") * F.col("y")).alias("sxy"), F.sum(F.col("x") * F.col("x")).alias("sxx"))
     denom = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
     slope = F.when(denom != 0, (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / denom).otherwise(F.lit(0.0))
-    fit = fit.select("state", "n", slope.alias("slope")).join(fit.select("state", "sx", "sy", "n"), ["state", "n"])
-    fit = fit.select("state", "n", "slope", ((F.col("sy") - F.col("slope") * F.col("sx")) / F.col("n")).alias("intercept"))
+    fit = fit.select("state", "n", "sx", "sy", "sxx", slope.alias("slope"))
+    fit = fit.select("state", "n", "slope", ((F.col("sy") - F.col("slope") * F.col("sx")) / F.col("n")).alias("intercept"),
+                     (F.col("sx") / F.col("n")).alias("x_mean"),
+                     (F.col("sxx") - F.col("sx") * F.col("sx") / F.col("n")).alias("sxx_c"))
     resid = (nowcast.join(fit, "state")
              .groupBy("state").agg(F.sqrt(F.sum(F.pow(F.col("y") - (F.col("intercept") + F.col("slope") * F.col("x")), 2))
                                           / F.greatest(F.count(F.lit(1)) - 2, F.lit(1))).alias("residual_std")))
     steps = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step")
-    ahead = fit.join(resid, "state").select("state", "n", "slope", "intercept", "residual_std", steps)
+    ahead = fit.join(resid, "state").select("state", "n", "slope", "intercept", "x_mean", "sxx_c", "residual_std", steps)
     point = F.greatest(F.col("intercept") + F.col("slope") * F.col("step"), F.lit(0.0))
+    # Prediction interval of a least-squares line: wider the further the step is from the fitted months.
+    lever = F.when(F.col("sxx_c") > 0, F.pow(F.col("step") - F.col("x_mean"), 2) / F.col("sxx_c")).otherwise(F.lit(0.0))
+    half = 2 * F.col("residual_std") * F.sqrt(1 + 1 / F.col("n") + lever)
     return ahead.select(
         "state", F.add_months(F.lit(last), F.col("step")).alias("month"),
         point.alias("forecast_amount"),
-        F.greatest(point - 2 * F.col("residual_std"), F.lit(0.0)).alias("lower_amount"),
-        (point + 2 * F.col("residual_std")).alias("upper_amount"),
+        F.greatest(point - half, F.lit(0.0)).alias("lower_amount"),
+        (point + half).alias("upper_amount"),
         F.col("n").cast("int").alias("fitted_months"))
