@@ -34,10 +34,14 @@ def _c(col: str | Column) -> Column:
 
 
 def normalize_name(col: str | Column) -> Column:
-    """Accents removed, upper case, white space runs collapsed, ends trimmed."""
-    folded = F.translate(_c(col), _FOLD_FROM, _FOLD_TO)
+    """Accents removed, upper case, white space runs collapsed, ends trimmed.
+
+    Upper-casing first and folding after gives the same letters and keeps
+    ``translate`` on its fast path (its table is built once per task).
+    """
+    folded = F.translate(F.upper(_c(col)), _FOLD_FROM, _FOLD_TO)
     no_marks = F.regexp_replace(folded, r"\p{M}+", "")
-    spaced = F.regexp_replace(F.upper(no_marks), r"(?U)\s+", " ")
+    spaced = F.regexp_replace(no_marks, r"(?U)\s+", " ")
     return F.trim(spaced)
 
 
