@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from paystar.functions.raw import cast_code, cast_id, has_id, typed_payment_columns
 from paystar.operators.joins import bounded_broadcast
 from paystar.schema import BENEFICIARIES, MUNICIPALITIES, Star, table_path
+from paystar.session import checkpoint_root
 
 
 class LoadError(RuntimeError):
@@ -87,7 +88,9 @@ def assign_payment_ids(rows: DataFrame, start_after: int, rows_per_bucket: int =
     on how the input is partitioned.
     """
     cols = rows.columns
-    distinct = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    checkpoint_root(rows.sparkSession)
+    # Used three times below (count, numbering, bucket sizes): computed once.
+    distinct = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies")).checkpoint(eager=True)
     n = distinct.count()
     buckets = max(1, math.ceil(n / rows_per_bucket))
     tagged = distinct.withColumn("_bucket", F.pmod(F.xxhash64(*cols), F.lit(buckets)))
