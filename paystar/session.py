@@ -57,8 +57,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+    # spark.checkpoint.dir is a core setting that a running session cannot
+    # change; the context's checkpoint dir is what later calls read back.
     root = tempfile.mkdtemp(prefix="paystar-")
-    spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
     return root
 
