@@ -347,6 +347,13 @@ def approx_distinct_beneficiaries_by_state_month(spark: SparkSession, tables: st
     return distribution.approx_distinct_beneficiaries_by_state_month(_star(spark, tables))
 
 
+def distinct_beneficiaries_from_sketches(spark: SparkSession, tables: str) -> DataFrame:
+    """Store per (state, month) sketches of paid people, then answer distinct counts from them alone."""
+    path = table_path(new_work_dir(spark, "sketches"), "state_month_sketches")
+    distribution.state_month_sketches(_star(spark, tables)).write.parquet(path)
+    return distribution.distinct_beneficiaries_from_sketches(spark.read.parquet(path))
+
+
 def approx_median_beneficiaries(spark: SparkSession, tables: str, exclude_states=("DF",)) -> DataFrame:
     return distribution.approx_median_beneficiaries(_star(spark, tables), exclude_states)
 

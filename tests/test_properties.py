@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import unicodedata
 from collections import defaultdict
 
@@ -79,6 +80,34 @@ def test_approx_distinct_within_bounds(star):
     assert (err[~small] <= 0.05 * both["beneficiaries"][~small]).all()
 
 
+def test_distinct_from_stored_sketches_close_to_exact(spark, star, tmp_path):
+    path = str(tmp_path / "sketches.parquet")
+    distribution.state_month_sketches(star).write.parquet(path)
+    stored = spark.read.parquet(path)
+    approx = distribution.distinct_beneficiaries_from_sketches(stored).toPandas()
+    rows = (star.payments.join(star.municipalities.select("municipality_id", "state"), "municipality_id")
+            .select("state", F.year("reference_month").alias("year"), "beneficiary_id").toPandas())
+    exact = {(s, y): g["beneficiary_id"].nunique() for (s, y), g in rows.groupby(["state", "year"])}
+    exact.update({(s, None): g["beneficiary_id"].nunique() for s, g in rows.groupby("state")})
+    exact[(None, None)] = rows["beneficiary_id"].nunique()
+    got = {(None if pd.isna(r.state) else r.state, None if pd.isna(r.year) else int(r.year)): r.approx_beneficiaries
+           for r in approx.itertuples()}
+    assert set(got) == set(exact)
+    for key, n in exact.items():
+        assert abs(got[key] - n) <= max(1, 0.03 * n), key
+    assert approx.loc[approx["state"].isna(), "payments"].iloc[0] == len(rows)
+    # The answer reads only the stored sketches, never the payments.
+    assert "payments.parquet" not in distribution.distinct_beneficiaries_from_sketches(stored)._jdf \
+        .queryExecution().executedPlan().toString().replace(path, "")
+
+
+def test_sketch_rollup_month_range(spark, star):
+    stored = distribution.state_month_sketches(star)
+    some = distribution.distinct_beneficiaries_from_sketches(stored, datetime.date(2024, 1, 1),
+                                                             datetime.date(2024, 12, 1)).toPandas()
+    assert set(some["year"].dropna().astype(int)) <= {2024}
+
+
 def test_approx_quartiles_within_rank_error(star):
     approx = distribution.approx_amount_quartiles_by_state(star).toPandas().set_index("state")
     rows = distribution.located_in_year(star, 2024).select("state", F.col("amount").cast("double")).toPandas()
