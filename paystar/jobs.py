@@ -403,6 +403,10 @@ def spend_forecast_by_state(spark: SparkSession, tables: str, horizon: int = 3,
     return forecast.spend_forecast_by_state(_star(spark, tables), horizon, window)
 
 
+def forecast_backtest(spark: SparkSession, tables: str, horizon: int = 3, window: int = 6) -> DataFrame:
+    return forecast.forecast_backtest(_star(spark, tables), horizon, window)
+
+
 def payment_anomaly_scoring(spark: SparkSession, tables: str) -> DataFrame:
     return anomaly.payment_anomaly_scoring(_star(spark, tables))
 

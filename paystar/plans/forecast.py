@@ -9,77 +9,169 @@ settled months), then fits a least-squares trend per state over the last
 trend) and extends it ``horizon`` months ahead, with a two-sigma
 prediction band of the fitted line.
 
-Everything is an aggregate over payments followed by work on one row per
-(state, month), so the cost is one scan of the facts.
+Everything starts from one aggregate of the facts, spend per (state,
+reference month, posting month), whose size is bounded by the calendar and
+not by the number of payments.  A back-test replays the forecast from many
+past months ("origins") over that aggregate, each origin seeing only what
+had been booked by then, so it also costs one scan of the facts.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paystar.functions.dates import month_index, month_start, months_between_months
 from paystar.operators.joins import with_municipality
 from paystar.schema import Star
+from paystar.session import checkpoint_root
+
+
+def posting_cube(star: Star, as_of=None) -> DataFrame:
+    """Spend per (state, reference month, posting month); the forecast's only scan of the facts.
+
+    ``as_of`` (a first-of-month date) keeps payments posted up to that month.
+    Payments of a code missing from the dimension keep a NULL state: they
+    still count in the completion factors, which are national.
+    """
+    payments = star.payments
+    if as_of is not None:
+        payments = payments.where(month_start("posting_month") <= F.lit(as_of))
+    return (with_municipality(payments, star.municipalities, how="left")
+            .groupBy("state", month_start("reference_month").alias("month"),
+                     month_start("posting_month").alias("posted"))
+            .agg(F.sum(F.col("amount").cast("double")).alias("amount")))
+
 
+def stored_cube(star: Star, as_of=None) -> DataFrame:
+    """``posting_cube`` checkpointed once, so every branch of a forecast reads it instead of the facts.
 
-def completion_factors(payments: DataFrame, as_of_month, settle_months: int = 6) -> DataFrame:
-    """(age, factor): share of a month's final amount booked within ``age`` months.
+    The cube has one row per (state, reference month, posting month), so the
+    stored copy stays small however many payments there are.
+    """
+    checkpoint_root(star.payments.sparkSession)
+    return posting_cube(star, as_of).checkpoint(eager=True)
+
+
+def _as_seen_from(cube: DataFrame, origins: list) -> DataFrame:
+    """Each cube row once per origin month at or after its posting month."""
+    seen = F.filter(F.array(*[F.lit(o) for o in origins]), lambda o: o >= F.col("posted"))
+    return cube.select("*", F.explode(seen).alias("origin"))
+
+
+def completion_factors(seen: DataFrame, settle_months: int = 6) -> DataFrame:
+    """(origin, age, factor): share of a month's final amount booked within ``age`` months.
 
-    Estimated from reference months at least ``settle_months`` old, whose
-    amounts are taken as final.
+    Estimated, per origin, from reference months at least ``settle_months``
+    older than the origin, whose amounts are taken as final.
     """
-    settled = payments.where(month_start("reference_month") <= F.add_months(F.lit(as_of_month), -settle_months))
-    lagged = settled.select(F.greatest(months_between_months("posting_month", "reference_month"), F.lit(0)).alias("lag"),
-                            F.col("amount").cast("double").alias("amount"))
-    per_lag = lagged.groupBy("lag").agg(F.sum("amount").alias("amount"))
+    settled = seen.where(F.col("month") <= F.add_months("origin", -settle_months))
+    lagged = settled.select("origin", F.greatest(months_between_months("posted", "month"), F.lit(0)).alias("lag"),
+                            "amount")
+    per_lag = lagged.groupBy("origin", "lag").agg(F.sum("amount").alias("amount"))
     ages = F.explode(F.sequence(F.lit(0), F.lit(settle_months))).alias("age")
-    grid = per_lag.select("lag", "amount", ages)
-    return grid.groupBy("age").agg(
+    grid = per_lag.select("origin", "lag", "amount", ages)
+    return grid.groupBy("origin", "age").agg(
         (F.sum(F.when(F.col("lag") <= F.col("age"), F.col("amount"))) / F.sum("amount")).alias("factor"))
 
 
-def spend_forecast_by_state(star: Star, horizon: int = 3, window: int = 6, as_of=None) -> DataFrame:
-    """Monthly spend forecast per state for the ``horizon`` months after the data.
+def forecast_from_cube(cube: DataFrame, origins: list, horizon: int = 3, window: int = 6,
+                       settle_months: int = 6) -> DataFrame:
+    """Forecasts per (origin, state) for the ``horizon`` months after each origin.
 
-    ``as_of`` (a first-of-month date) limits the history to payments posted
-    up to that month, which is how the forecast is back-tested.
+    For every origin month only rows posted by then are used: their recent
+    months are nowcast with that origin's completion factors, a line is
+    fitted over the last ``window`` months, and it is extended with a
+    two-sigma prediction band.
     """
-    payments = star.payments
-    if as_of is not None:
-        payments = payments.where(month_start("posting_month") <= F.lit(as_of))
-    last = as_of or payments.agg(F.max(month_start("posting_month"))).first()[0]
-    factors = completion_factors(payments, last)
-    monthly = (with_municipality(payments, star.municipalities)
-               .groupBy("state", month_start("reference_month").alias("month"))
-               .agg(F.sum(F.col("amount").cast("double")).alias("booked")))
-    monthly = monthly.where(F.col("month") <= F.lit(last)).withColumn(
-        "age", F.least(months_between_months(F.lit(last), "month"), F.lit(6)))
-    nowcast = (monthly.join(F.broadcast(factors), "age", "left")
-               .select("state", "month", (F.col("booked") / F.coalesce("factor", F.lit(1.0))).alias("y"),
-                       (month_index("month") - month_index(F.lit(last))).alias("x"))
+    seen = _as_seen_from(cube, origins)
+    factors = completion_factors(seen, settle_months)
+    monthly = (seen.where(F.col("state").isNotNull() & (F.col("month") <= F.col("origin")))
+               .groupBy("origin", "state", "month").agg(F.sum("amount").alias("booked"))
+               .withColumn("age", F.least(months_between_months("origin", "month"), F.lit(settle_months))))
+    # One row per (origin, age): a few hundred rows at most.
+    nowcast = (monthly.join(F.broadcast(factors), ["origin", "age"], "left")
+               .select("origin", "state", "month", (F.col("booked") / F.coalesce("factor", F.lit(1.0))).alias("y"),
+                       (month_index("month") - month_index("origin")).alias("x"))
                .where(F.col("x") > -window))
-    fit = nowcast.groupBy("state").agg(
+    key = ["origin", "state"]
+    fit = nowcast.groupBy(*key).agg(
         F.count(F.lit(1)).alias("n"), F.sum("x").alias("sx"), F.sum("y").alias("sy"),
         F.sum(F.col("x") * F.col("y")).alias("sxy"), F.sum(F.col("x") * F.col("x")).alias("sxx"))
     denom = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
     slope = F.when(denom != 0, (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / denom).otherwise(F.lit(0.0))
-    fit = fit.select("state", "n", "sx", "sy", "sxx", slope.alias("slope"))
-    fit = fit.select("state", "n", "slope", ((F.col("sy") - F.col("slope") * F.col("sx")) / F.col("n")).alias("intercept"),
+    fit = fit.select(*key, "n", "sx", "sy", "sxx", slope.alias("slope"))
+    fit = fit.select(*key, "n", "slope", ((F.col("sy") - F.col("slope") * F.col("sx")) / F.col("n")).alias("intercept"),
                      (F.col("sx") / F.col("n")).alias("x_mean"),
                      (F.col("sxx") - F.col("sx") * F.col("sx") / F.col("n")).alias("sxx_c"))
-    resid = (nowcast.join(fit, "state")
-             .groupBy("state").agg(F.sqrt(F.sum(F.pow(F.col("y") - (F.col("intercept") + F.col("slope") * F.col("x")), 2))
-                                          / F.greatest(F.count(F.lit(1)) - 2, F.lit(1))).alias("residual_std")))
+    resid = (nowcast.join(fit, key)
+             .groupBy(*key).agg(F.sqrt(F.sum(F.pow(F.col("y") - (F.col("intercept") + F.col("slope") * F.col("x")), 2))
+                                       / F.greatest(F.count(F.lit(1)) - 2, F.lit(1))).alias("residual_std")))
     steps = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step")
-    ahead = fit.join(resid, "state").select("state", "n", "slope", "intercept", "x_mean", "sxx_c", "residual_std", steps)
+    ahead = fit.join(resid, key).select(*key, "n", "slope", "intercept", "x_mean", "sxx_c", "residual_std", steps)
     point = F.greatest(F.col("intercept") + F.col("slope") * F.col("step"), F.lit(0.0))
     # Prediction interval of a least-squares line: wider the further the step is from the fitted months.
     lever = F.when(F.col("sxx_c") > 0, F.pow(F.col("step") - F.col("x_mean"), 2) / F.col("sxx_c")).otherwise(F.lit(0.0))
     half = 2 * F.col("residual_std") * F.sqrt(1 + 1 / F.col("n") + lever)
     return ahead.select(
-        "state", F.add_months(F.lit(last), F.col("step")).alias("month"),
+        *key, "step", F.add_months("origin", F.col("step")).alias("month"),
         point.alias("forecast_amount"),
         F.greatest(point - half, F.lit(0.0)).alias("lower_amount"),
         (point + half).alias("upper_amount"),
         F.col("n").cast("int").alias("fitted_months"))
+
+
+def spend_forecast_by_state(star: Star, horizon: int = 3, window: int = 6, as_of=None) -> DataFrame:
+    """Monthly spend forecast per state for the ``horizon`` months after the data.
+
+    ``as_of`` (a first-of-month date) limits the history to payments posted
+    up to that month, which is how the forecast is back-tested.
+    """
+    cube = stored_cube(star, as_of)
+    last = as_of or cube.agg(F.max("posted")).first()[0]
+    return forecast_from_cube(cube, [last], horizon, window).select(
+        "state", "month", "forecast_amount", "lower_amount", "upper_amount", "fitted_months")
+
+
+def _months(first: dt.date, last: dt.date) -> list[dt.date]:
+    out, y, m = [], first.year, first.month
+    while (y, m) <= (last.year, last.month):
+        out.append(dt.date(y, m, 1))
+        y, m = (y + 1, 1) if m == 12 else (y, m + 1)
+    return out
+
+
+def forecast_backtest(star: Star, horizon: int = 3, window: int = 6, settle_months: int = 6) -> DataFrame:
+    """Accuracy of ``spend_forecast_by_state`` replayed from every usable past month.
+
+    An origin is usable when it has ``settle_months`` of older history for
+    the completion factors and a settled month to forecast.  Each forecast
+    month is compared with its final spend, so only months at least
+    ``settle_months`` before the last posting month are scored.  Per state
+    and step ahead (and per step nationwide, with state NULL, and overall,
+    with step NULL too): the number of origins scored, the weighted absolute
+    percentage error, the bias and the share of months inside the band.
+    """
+    cube = stored_cube(star)
+    bounds = cube.agg(F.min("month").alias("first"), F.max("posted").alias("last")).first()
+    if bounds["first"] is None:
+        raise ValueError("no payments to back-test")
+    months = _months(bounds["first"], bounds["last"])
+    # The last month whose spend is final, and the origins that forecast at least one such month.
+    settled_until = months[-settle_months - 1] if len(months) > settle_months else None
+    origins = [o for o in months[max(settle_months, window - 1):] if settled_until and o < settled_until]
+    if not origins:
+        raise ValueError("the history is too short to back-test")
+    actual = (cube.where(F.col("state").isNotNull() & (F.col("month") <= F.lit(settled_until)))
+              .groupBy("state", "month").agg(F.sum("amount").alias("actual")))
+    forecasts = forecast_from_cube(cube, origins, horizon, window, settle_months)
+    scored = forecasts.join(actual, ["state", "month"])
+    inside = (F.col("actual") >= F.col("lower_amount")) & (F.col("actual") <= F.col("upper_amount"))
+    return (scored.rollup("step", "state").agg(
+        F.count_distinct("origin").alias("origins"),
+        (F.sum(F.abs(F.col("forecast_amount") - F.col("actual"))) / F.sum("actual")).alias("wape"),
+        (F.sum(F.col("forecast_amount") - F.col("actual")) / F.sum("actual")).alias("bias"),
+        F.avg(inside.cast("double")).alias("band_coverage"))
+        .select("state", "step", "origins", "wape", "bias", "band_coverage"))

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from paystar.plans.anomaly import payment_anomaly_scoring
-from paystar.plans.forecast import spend_forecast_by_state
+from paystar.plans.forecast import forecast_backtest, forecast_from_cube, posting_cube, spend_forecast_by_state
 from paystar.plans.monthly import monthly_spend_by_state
 from paystar.schema import read_star
 
@@ -36,6 +38,41 @@ def test_forecast_beats_naive_on_held_out_months(star):
     assert joined.where(F.col("lower_amount") > F.col("upper_amount")).count() == 0
 
 
+def test_backtest_replays_the_forecast_from_each_origin(star):
+    """Many origins over one aggregate give the same forecasts as one run per origin."""
+    origins = [dt.date(2023, 9, 1), dt.date(2024, 2, 1)]
+    many = forecast_from_cube(posting_cube(star), origins).toPandas()
+    for origin in origins:
+        one = spend_forecast_by_state(star, as_of=origin).toPandas().sort_values(["state", "month"])
+        part = many[many["origin"] == origin].sort_values(["state", "month"])
+        assert list(part["state"]) == list(one["state"]) and list(part["month"]) == list(one["month"])
+        for col in ("forecast_amount", "lower_amount", "upper_amount"):
+            assert np.allclose(part[col].to_numpy(), one[col].to_numpy(), rtol=1e-9)
+
+
+def test_backtest_scores_against_final_spend(star):
+    report = forecast_backtest(star, horizon=2).toPandas()
+    overall = report[report["step"].isna()].iloc[0]
+    assert overall["origins"] > 0 and 0 <= overall["band_coverage"] <= 1
+    # Brute force for one state and step: replay the scored origins one by one.
+    actual = monthly_spend_by_state(star).select("state", "month", F.col("total_amount").cast("double").alias("y"))
+    row = report[(report["state"] == "SP") & (report["step"] == 1)].iloc[0]
+    span = star.payments.agg(F.min("reference_month"), F.max("posting_month")).first()
+    months = [d.date() for d in pd.date_range(span[0].replace(day=1), span[1], freq="MS")]
+    settled = months[-7]  # the last month with six months of back pay behind it
+    errors, totals = 0.0, 0.0
+    scored = 0
+    for origin in [m for m in months[6:] if m < settled]:
+        fc = spend_forecast_by_state(star, horizon=1, as_of=origin).where(F.col("state") == "SP")
+        got = fc.join(actual, ["state", "month"]).first()
+        if got is not None:
+            errors += abs(got["forecast_amount"] - got["y"])
+            totals += got["y"]
+            scored += 1
+    assert row["origins"] == scored
+    assert row["wape"] == pytest.approx(errors / totals, rel=1e-9)
+
+
 def test_injected_anomalies_rank_at_the_top(spark, star):
     """Made-up odd payments (ten times the usual amount, a far-away place) must score high."""
     picked = star.payments.orderBy(F.xxhash64("payment_id")).limit(25).select("payment_id")
