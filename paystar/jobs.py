@@ -397,6 +397,14 @@ def beneficiary_name_clusters(spark: SparkSession, tables: str) -> DataFrame:
     return quality.beneficiary_name_clusters(_star(spark, tables).beneficiaries)
 
 
+def cluster_payment_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Cluster the beneficiary dimension, store the clusters, then summarize each cluster's payments."""
+    star = _star(spark, tables)
+    path = table_path(new_work_dir(spark, "clusters"), "beneficiary_clusters")
+    quality.beneficiary_name_clusters(star.beneficiaries).write.parquet(path)
+    return quality.cluster_payment_summary(star, spark.read.parquet(path))
+
+
 # ---------------------------------------------------------------- forecasting and scoring
 
 def spend_forecast_by_state(spark: SparkSession, tables: str, horizon: int = 3, window: int = 6) -> DataFrame:

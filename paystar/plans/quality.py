@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from paystar.functions.text import normalize_name, normalize_tax_id, unmasked_tax_id
 from paystar.operators.graph import connected_components
+from paystar.operators.joins import bounded_broadcast, with_municipality
+from paystar.schema import Star
 
 
 def _keys(beneficiaries: DataFrame) -> DataFrame:
@@ -27,7 +29,6 @@ def possible_duplicate_beneficiaries(beneficiaries: DataFrame) -> DataFrame:
             .select("beneficiary_id_a", "beneficiary_id_b", "name_key", "tax_key"))
 
 
-
 def beneficiary_name_clusters(beneficiaries: DataFrame) -> DataFrame:
     """Ids linked through shared normalized names or shared unmasked tax ids, transitively."""
     keyed = beneficiaries.select("beneficiary_id", normalize_name("beneficiary_name").alias("n"),
@@ -41,3 +42,39 @@ def beneficiary_name_clusters(beneficiaries: DataFrame) -> DataFrame:
     sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
     return (components.join(sizes, "component").where(F.col("cluster_size") >= 2)
             .select("beneficiary_id", F.col("component").alias("cluster_id"), "cluster_size"))
+
+
+def cluster_payment_summary(star: Star, clusters: DataFrame) -> DataFrame:
+    """Payments of each cluster of ids that look like one person, seen as one person.
+
+    ``clusters`` is the output of ``beneficiary_name_clusters``.  Per cluster:
+    how many of its ids were paid, payments, total amount, first and last
+    reference month, states paid in, and ``overlapping_months``: reference
+    months in which two or more of its ids were paid, the sign of a person
+    paid twice under two registrations.  Clusters none of whose ids was paid
+    are left out.
+
+    The cluster map has one row per clustered id, so it is joined by shuffle
+    unless its estimated size is small; payments are first reduced to one
+    row per (id, month, state) before the cluster grouping.
+    """
+    paid = (with_municipality(star.payments, star.municipalities, how="left")
+            .groupBy("beneficiary_id", F.trunc("reference_month", "month").alias("month"), "state")
+            .agg(F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("amount")))
+    rows = paid.join(bounded_broadcast(clusters.select("beneficiary_id", "cluster_id", "cluster_size")),
+                     "beneficiary_id")
+    per_month = rows.groupBy("cluster_id", "month").agg(
+        F.count_distinct("beneficiary_id").alias("ids_paid"))
+    overlaps = per_month.groupBy("cluster_id").agg(
+        F.count_if(F.col("ids_paid") >= 2).alias("overlapping_months"))
+    totals = rows.groupBy("cluster_id").agg(
+        F.first("cluster_size").alias("cluster_size"),
+        F.count_distinct("beneficiary_id").alias("paid_ids"),
+        F.sum("payments").alias("payments"),
+        F.sum("amount").alias("total_amount"),
+        F.min("month").alias("first_month"),
+        F.max("month").alias("last_month"),
+        F.count_distinct("state").alias("states"))
+    return (totals.join(overlaps, "cluster_id")
+            .select("cluster_id", "cluster_size", "paid_ids", "payments", "total_amount", "first_month",
+                    "last_month", "states", "overlapping_months"))

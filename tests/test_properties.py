@@ -16,7 +16,7 @@ from paystar.operators.ordered import cumulative_by_group, exact_quantiles
 from paystar.plans import distribution, quality
 from paystar.plans.monthly import monthly_spend_by_state
 from paystar.plans.reports import median_beneficiaries
-from paystar.schema import read_staging, read_star
+from paystar.schema import BENEFICIARIES, MUNICIPALITIES, PAYMENTS, Star, read_staging, read_star
 
 
 @pytest.fixture(scope="module")
@@ -221,3 +221,48 @@ def test_name_clusters_match_union_find(people):
     cluster = {b: c for b, c, _ in got}
     assert cluster[90000000001] == cluster[90000000004] == cluster[90000000003]
     assert cluster[90000000007] == cluster[90000000008]
+
+
+def test_cluster_payment_summary_matches_brute_force(spark, star):
+    clusters = quality.beneficiary_name_clusters(star.beneficiaries).toPandas()
+    got = quality.cluster_payment_summary(star, spark.createDataFrame(clusters)).toPandas().set_index("cluster_id")
+    pay = star.payments.select("beneficiary_id", "municipality_id", "reference_month", "amount").toPandas()
+    dim = star.municipalities.select("municipality_id", "state").toPandas()
+    rows = pay.merge(dim, on="municipality_id", how="left").merge(clusters, on="beneficiary_id")
+    rows["month"] = rows["reference_month"].map(lambda d: d.replace(day=1))
+    assert set(got.index) == set(rows["cluster_id"])
+    for cid, part in rows.groupby("cluster_id"):
+        g = got.loc[cid]
+        ids_per_month = part.groupby("month")["beneficiary_id"].nunique()
+        assert g["paid_ids"] == part["beneficiary_id"].nunique()
+        assert g["cluster_size"] == part["cluster_size"].iloc[0]
+        assert g["payments"] == len(part)
+        assert g["total_amount"] == part["amount"].sum()
+        assert (g["first_month"], g["last_month"]) == (part["month"].min(), part["month"].max())
+        assert g["states"] == part["state"].nunique()
+        assert g["overlapping_months"] == (ids_per_month >= 2).sum()
+
+
+def test_cluster_payment_summary_on_built_rows(spark):
+    """Made-up people: ids 1 and 2 share a tax id, 3 and 4 a name; 4 is never paid, 5 is alone."""
+    from decimal import Decimal as D
+    d = datetime.date
+    people = spark.createDataFrame([(1, "ANA SOUZA", "123"), (2, "Ana  Souza ", "123"), (3, "JOSÉ LIMA", None),
+                                    (4, "jose lima", "***9"), (5, "RUI", "555")], BENEFICIARIES)
+    places = spark.createDataFrame([(10, "A", "SP"), (20, "B", "RJ")], MUNICIPALITIES)
+    payments = spark.createDataFrame([
+        (1, d(2024, 1, 1), d(2024, 1, 1), 10, 1, D("100.00")),
+        (2, d(2024, 1, 1), d(2024, 1, 15), 20, 2, D("100.00")),   # same month, other id: an overlap
+        (3, d(2024, 2, 1), d(2024, 2, 1), 10, 1, D("50.00")),
+        (4, d(2024, 2, 1), d(2024, 2, 1), 10, 1, D("50.00")),     # repeated row, kept
+        (5, d(2024, 3, 1), d(2024, 3, 1), 99, 3, D("70.00")),     # code missing from the dimension
+        (6, d(2024, 3, 1), d(2024, 3, 1), 10, 5, D("10.00")),
+    ], PAYMENTS)
+    star = Star(payments=payments, municipalities=places, beneficiaries=people)
+    clusters = quality.beneficiary_name_clusters(people)
+    got = {r["cluster_id"]: r.asDict() for r in quality.cluster_payment_summary(star, clusters).collect()}
+    assert set(got) == {1, 3}
+    assert got[1] == {"cluster_id": 1, "cluster_size": 2, "paid_ids": 2, "payments": 4, "total_amount": D("300.00"),
+                      "first_month": d(2024, 1, 1), "last_month": d(2024, 2, 1), "states": 2,
+                      "overlapping_months": 1}
+    assert got[3]["paid_ids"] == 1 and got[3]["states"] == 0 and got[3]["overlapping_months"] == 0
