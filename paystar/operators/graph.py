@@ -16,16 +16,23 @@ from paystar.session import checkpoint_root
 
 
 def connected_components(edges: DataFrame, item: str = "item", key: str = "key",
-                         max_rounds: int = 100) -> DataFrame:
+                         max_rounds: int | None = None) -> DataFrame:
     """(item, component) for items appearing in ``edges``; component = smallest item id.
 
     ``edges`` holds (item, key) links; items linked through keys, over any
-    number of steps, share a component.
+    number of steps, share a component.  Labels only decrease, so the rounds
+    always stop; the number of rounds grows with the longest chain of links.
+    ``max_rounds`` optionally bounds them and raises instead of returning
+    unfinished labels.
     """
     checkpoint_root(edges.sparkSession)
     links = edges.select(F.col(item).alias("item"), F.col(key).alias("key")).distinct().checkpoint(eager=True)
     labels = links.groupBy("item").agg(F.col("item").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    rounds = 0
+    while True:
+        if max_rounds is not None and rounds >= max_rounds:
+            raise RuntimeError("connected components did not converge within max_rounds")
+        rounds += 1
         key_min = (links.join(labels, "item").groupBy("key").agg(F.min("label").alias("key_label")))
         proposed = (links.join(key_min, "key").groupBy("item").agg(F.min("key_label").alias("proposed")))
         updated = (labels.join(proposed, "item", "left")
@@ -35,6 +42,4 @@ def connected_components(edges: DataFrame, item: str = "item", key: str = "key",
         labels = updated.select("item", "label")
         if updated.where("_changed").limit(1).count() == 0:
             break
-    else:
-        raise RuntimeError("connected components did not converge")
     return labels.select(F.col("item").alias(item), F.col("label").alias("component"))
