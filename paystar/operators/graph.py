@@ -1,10 +1,12 @@
 """Connected components of a bipartite graph of items and shared keys.
 
 Items that share a key are linked; components are found by propagating the
-smallest item id through keys until nothing changes.  Each round is two
+smallest item id through keys until nothing changes.  Each round takes two
 grouped minimums and a join, so a key shared by millions of items is reduced
-map-side and never expanded into pairs.  Every round's labels are written to
-the checkpoint folder, which cuts the lineage and survives lost executors.
+map-side and never expanded into pairs.  It then replaces every label by that
+label's own label, which halves the distance left to go: the rounds grow with
+the logarithm of the longest chain of links.  Every round's labels are written
+to the shared work folder, which cuts the lineage and survives lost executors.
 """
 
 from __future__ import annotations
@@ -12,34 +14,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paystar.session import checkpoint_root
+from paystar.session import stored
 
 
-def connected_components(edges: DataFrame, item: str = "item", key: str = "key",
-                         max_rounds: int | None = None) -> DataFrame:
-    """(item, component) for items appearing in ``edges``; component = smallest item id.
+def connected_components(edges: DataFrame, item: str = "item", key: str = "key") -> DataFrame:
+    """(item, component) for items appearing in ``edges``; component = smallest item.
 
     ``edges`` holds (item, key) links; items linked through keys, over any
     number of steps, share a component.  Labels only decrease, so the rounds
-    always stop; the number of rounds grows with the longest chain of links.
-    ``max_rounds`` optionally bounds them and raises instead of returning
-    unfinished labels.
+    always stop.
     """
-    checkpoint_root(edges.sparkSession)
-    links = edges.select(F.col(item).alias("item"), F.col(key).alias("key")).distinct().checkpoint(eager=True)
-    labels = links.groupBy("item").agg(F.col("item").alias("label")).checkpoint(eager=True)
-    rounds = 0
+    links = stored(edges.select(F.col(item).alias("item"), F.col(key).alias("key")).distinct(), "links")
+    labels = links.select("item", F.col("item").alias("label")).distinct()
     while True:
-        if max_rounds is not None and rounds >= max_rounds:
-            raise RuntimeError("connected components did not converge within max_rounds")
-        rounds += 1
-        key_min = (links.join(labels, "item").groupBy("key").agg(F.min("label").alias("key_label")))
-        proposed = (links.join(key_min, "key").groupBy("item").agg(F.min("key_label").alias("proposed")))
-        updated = (labels.join(proposed, "item", "left")
-                   .select("item", F.least("label", F.coalesce("proposed", "label")).alias("label"),
-                           (F.coalesce("proposed", "label") < F.col("label")).alias("_changed"))
-                   .checkpoint(eager=True))
-        labels = updated.select("item", "label")
-        if updated.where("_changed").limit(1).count() == 0:
+        key_min = links.join(labels, "item").groupBy("key").agg(F.min("label").alias("key_label"))
+        proposed = (links.join(key_min, "key").groupBy("item").agg(F.min("key_label").alias("near"))
+                    .join(labels, "item"))
+        jump = labels.select(F.col("item").alias("near"), F.col("label").alias("far"))
+        labels = stored(proposed.join(jump, "near")
+                        .select("item", F.least("near", "far").alias("label"),
+                                (F.least("near", "far") < F.col("label")).alias("changed")), "labels")
+        if labels.where("changed").isEmpty():
             break
+        labels = labels.select("item", "label")
     return labels.select(F.col("item").alias(item), F.col("label").alias("component"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job expects; AQE re-plans joins and splits skewed partitions
 # at run time, which matters because one municipality holds a tenth of rows.
@@ -69,6 +69,18 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/paystar/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written as a table below the shared work folder and read back.
+
+    Cuts the lineage in files every executor can reach, so a lost executor
+    costs one task's work; later plans prune its columns and take its size
+    from the files instead of guessing from the inputs.
+    """
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on the file system Spark uses for it."""
     jvm = spark.sparkContext._jvm
@@ -77,9 +89,4 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-__all__ = ["build_session", "checkpoint_root", "new_work_dir", "path_exists",
-           "is_local_path", "DEFAULT_CONF"]
+__all__ = ["build_session", "checkpoint_root", "new_work_dir", "stored", "path_exists", "DEFAULT_CONF"]
