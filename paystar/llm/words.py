@@ -5,8 +5,7 @@ Arrow hands over, a slice of about a quarter megabyte at a time, so memory does
 not follow the batch size and no Python object is made per word.
 
 A word is a run of ASCII letters, digits and non-ASCII bytes; everything else
-separates words.  Callers lower-case the text in Spark first, so that ``And,``
-and ``and`` are one word.  A word's hash is a polynomial over its bytes taken
+separates words.  ``lowered`` makes ``And,`` and ``and`` one word.  A word's hash is a polynomial over its bytes taken
 from one running sum over the slice.  Hashes depend on nothing but the text, so
 any executor gives the same ones.
 """
@@ -17,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 18
 
@@ -56,6 +56,11 @@ class _Powers:
 _POWERS = _Powers()
 
 
+def lowered(texts: pa.Array) -> pa.Array:
+    """A string column in lower case, nulls as empty text."""
+    return pc.fill_null(pc.utf8_lower(texts), "")
+
+
 def text_slices(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Cut a string column into runs of rows of about SLICE_BYTES.
 
@@ -80,8 +85,12 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndar
         row = end
 
 
-def word_hashes(raw: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash every word of a slice; returns the hashes and each row's offsets in them."""
+def word_hashes(raw: np.ndarray, at: np.ndarray, lead: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Hash every word of a slice; returns the hashes and each row's offsets in them.
+
+    With ``lead`` only the first so many bytes of each word count, so words of
+    one stem share a hash.
+    """
     n = len(raw)
     if not n:
         return np.zeros(0, np.uint64), np.zeros(len(at), np.int64)
@@ -94,6 +103,8 @@ def word_hashes(raw: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray
     last = at[1:][at[:-1] < at[1:]] - 1
     ends[last] = inside[last]
     s, e = np.flatnonzero(starts), np.flatnonzero(ends)
+    if lead:
+        e = np.minimum(e, s + lead - 1)
     up, down = _POWERS.upto(n)
     total = np.cumsum(_BYTE_VALUES[raw] * up)
     sums = total[e]
