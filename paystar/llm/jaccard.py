@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paystar.llm.words import lowered, minhashes, mix, shingle_hashes, text_slices, word_hashes
+from paystar.llm.words import bound_batches, minhashes, mix, shingle_hashes, text_slices, word_hashes
 from paystar.operators.graph import connected_components
 from paystar.operators.joins import bounded_broadcast
 from paystar.session import stored
@@ -43,7 +43,7 @@ BLOCK_ROWS, BLOCK_BYTES = 400, 16 << 20
 
 
 def _shingles(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    for first, end, raw, at in text_slices(lowered(texts)):
+    for first, end, raw, at in text_slices(texts):
         yield first, end, *shingle_hashes(*word_hashes(raw, at), SHINGLE_WORDS)
 
 
@@ -153,6 +153,7 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     over any number of steps; ``links`` is the number of other documents whose
     similarity to this one reaches the threshold, copies included.
     """
+    bound_batches(docs.sparkSession)
     sketches = stored(
         docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
         .withColumns({"text_key": F.xxhash64("text"), "n_bytes": F.octet_length("text")})

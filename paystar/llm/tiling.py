@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paystar.llm.words import lowered, shingle_hashes, text_slices, word_hashes
+from paystar.llm.words import bound_batches, shingle_hashes, text_slices, word_hashes
 
 TILE_WORDS = 5
 COVERAGE = 0.8
@@ -55,7 +55,7 @@ class Block:
 
 def _block(ids: pa.Array, texts: pa.Array) -> Block:
     words, lengths = [], []
-    for _, _, raw, at in text_slices(lowered(texts)):
+    for _, _, raw, at in text_slices(texts):
         hashes, offsets = word_hashes(raw, at)
         words.append(hashes)
         lengths.append(np.diff(offsets))
@@ -74,6 +74,7 @@ def _block(ids: pa.Array, texts: pa.Array) -> Block:
 
 def benchmark_blocks(benchmark: DataFrame) -> list[Block]:
     """The benchmark (item_id, text) in blocks of about BLOCK_BYTES each."""
+    bound_batches(benchmark.sparkSession)
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     count = -(-size // BLOCK_BYTES)
     parts = (benchmark.select("item_id", "text").where(F.expr(f"pmod(xxhash64(item_id, text), {count}) = {i}")).toArrow()
@@ -120,7 +121,7 @@ def _leaks(texts: pa.Array, block: Block, coverage: float) -> Iterator[tuple[int
         table = np.zeros(1 << _TABLE_BITS, bool)
         table[seeds.hashes >> np.uint64(64 - _TABLE_BITS)] = True
         tables.append(table)
-    for first, _, raw, at in text_slices(lowered(texts)):
+    for first, _, raw, at in text_slices(texts):
         words, offsets = word_hashes(raw, at)
         for seeds, table in zip(block.seeds, tables):
             hashes, places = shingle_hashes(words, offsets, seeds.words)

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paystar.llm.words import lowered, mix, text_slices, word_hashes
+from paystar.llm.words import bound_batches, mix, text_slices, word_hashes
 
 FEATURE_BITS = 20
 STEM_BYTES = 5
@@ -61,13 +61,14 @@ def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, np
     """(order key, label, distinct feature indexes) of every labelled document."""
     for batch in batches:
         keys, labels = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("order_key", "label"))
-        for first, end, raw, at in text_slices(lowered(batch.column("text"))):
+        for first, end, raw, at in text_slices(batch.column("text")):
             parts = list(_features(raw, at))
             index = np.concatenate([x for x, _ in parts]).astype(np.int64)
             pairs = np.unique(np.concatenate([r for _, r in parts]) << FEATURE_BITS | index)
             cuts = np.searchsorted(pairs, np.arange(end - first + 1) << FEATURE_BITS)
             for i in range(end - first):
-                yield keys[first + i], labels[first + i], pairs[cuts[i]:cuts[i + 1]] & ((1 << FEATURE_BITS) - 1)
+                yield keys[first + i], labels[first + i], (
+                    pairs[cuts[i]:cuts[i + 1]] & ((1 << FEATURE_BITS) - 1)).astype(np.int32)
 
 
 def _ftrl(examples: list[tuple[int, int, np.ndarray]], passes: int, rate: float, l1: float,
@@ -101,6 +102,7 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS,
     labelled ids than the bound, those with the smallest hashes are used.
     ``toxic_weight`` is how much an error on a toxic document counts, as those are rare.
     """
+    bound_batches(docs.sparkSession)
     order = F.xxhash64("doc_id").alias("order_key")
     chosen = (labels.where("doc_id is not null and label is not null").groupBy("doc_id")
               .agg(F.max("label").cast("int").alias("label"))
@@ -129,7 +131,7 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS,
 
 def _scores(texts: pa.Array, model: SparseModel, table: np.ndarray) -> np.ndarray:
     out = np.full(len(texts), model.intercept)
-    for first, end, raw, at in text_slices(lowered(texts)):
+    for first, end, raw, at in text_slices(texts):
         found = []
         for index, rows in _features(raw, at):
             hit = np.flatnonzero(table[index])

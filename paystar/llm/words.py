@@ -5,7 +5,8 @@ Arrow hands over, a slice of about a quarter megabyte at a time, so memory does
 not follow the batch size and no Python object is made per word.
 
 A word is a run of ASCII letters, digits and non-ASCII bytes; everything else
-separates words.  ``lowered`` makes ``And,`` and ``and`` one word.  A word's hash is a polynomial over its bytes taken
+separates words.  Text is lower-cased first, so ``And,`` and ``and`` are one
+word.  A word's hash is a polynomial over its bytes taken
 from one running sum over the slice.  Hashes depend on nothing but the text, so
 any executor gives the same ones.
 """
@@ -17,8 +18,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 SLICE_BYTES = 1 << 18
+BATCH_ROWS = 1000
 
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
@@ -56,32 +59,34 @@ class _Powers:
 _POWERS = _Powers()
 
 
-def lowered(texts: pa.Array) -> pa.Array:
-    """A string column in lower case, nulls as empty text."""
-    return pc.fill_null(pc.utf8_lower(texts), "")
+def bound_batches(spark: SparkSession) -> None:
+    """Let Arrow batches hold BATCH_ROWS rows in this session, unless it names a number itself.
+
+    Spark's default of 10,000 rows suits numbers; of long texts that many take
+    hundreds of megabytes outside the heap of an executor.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if spark.conf.get(setting) == "10000":
+        spark.conf.set(setting, str(BATCH_ROWS))
 
 
 def text_slices(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Cut a string column into runs of rows of about SLICE_BYTES.
+    """Cut a string column into runs of rows of about SLICE_BYTES, in lower case.
 
     Yields (first row, end row, bytes, offsets of each row in them).  A row is
     never cut: one longer than a slice comes alone.  Null rows are empty.
     """
-    if isinstance(texts, pa.ChunkedArray):
-        texts = texts.combine_chunks()
-    if texts.null_count:
-        texts = texts.fill_null("")
-    width = np.int64 if pa.types.is_large_string(texts.type) else np.int32
-    _, offsets, data = texts.buffers()
-    n = len(texts)
-    if not n:
-        return
-    at = np.frombuffer(offsets, width)[texts.offset:texts.offset + n + 1].astype(np.int64)
-    raw = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
     row = 0
-    while row < n:
-        end = max(row + 1, int(np.searchsorted(at, at[row] + SLICE_BYTES, side="right")) - 1)
-        yield row, end, raw[at[row]:at[end]], at[row:end + 1] - at[row]
+    while row < len(texts):
+        before = ends[row - 1] if row else 0
+        end = max(row + 1, int(np.searchsorted(ends, before + SLICE_BYTES, side="right")))
+        part = pc.fill_null(pc.utf8_lower(texts.slice(row, end - row)), "")
+        width = np.int64 if pa.types.is_large_string(part.type) else np.int32
+        _, offsets, data = part.buffers()
+        at = np.frombuffer(offsets, width)[part.offset:part.offset + len(part) + 1].astype(np.int64)
+        raw = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
+        yield row, end, raw[at[0]:at[-1]], at - at[0]
         row = end
 
 
