@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paystar.llm import jaccard, mixing, sharding, tiling, toxicity
+from paystar.llm import exact, jaccard, mixing, quality, sharding, tiling, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -58,3 +58,18 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return places.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
                          F.col("place").alias("slot"), F.lit(None).cast("int").alias("grown_shard"),
                          F.col("slot").alias("virtual_slot"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document; a fifth of the labels stays unseen for evaluation."""
+    docs = _table(spark, folder, "documents")
+    labels = _table(spark, folder, "labels").where(~_held_out(5, 0)).select("doc_id", F.col("quality").alias("label"))
+    return (quality.score(docs, quality.train(docs, labels))
+            .select("doc_id", _held_out(5, 0).alias("held_out"), "score",
+                    (F.col("score") >= 0.3).cast("int").alias("predicted")))
+
+
+def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The row that stays for every document, among texts that differ in white space only."""
+    return exact.equal_texts(_table(spark, folder, "documents")).select(
+        "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))

@@ -70,8 +70,8 @@ def bound_batches(spark: SparkSession) -> None:
         spark.conf.set(setting, str(BATCH_ROWS))
 
 
-def text_slices(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Cut a string column into runs of rows of about SLICE_BYTES, in lower case.
+def text_slices(texts: pa.Array, lower: bool = True) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Cut a string column into runs of rows of about SLICE_BYTES, in lower case unless told otherwise.
 
     Yields (first row, end row, bytes, offsets of each row in them).  A row is
     never cut: one longer than a slice comes alone.  Null rows are empty.
@@ -81,7 +81,8 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndar
     while row < len(texts):
         before = ends[row - 1] if row else 0
         end = max(row + 1, int(np.searchsorted(ends, before + SLICE_BYTES, side="right")))
-        part = pc.fill_null(pc.utf8_lower(texts.slice(row, end - row)), "")
+        part = pc.fill_null(texts.slice(row, end - row), "")
+        part = pc.utf8_lower(part) if lower else part
         width = np.int64 if pa.types.is_large_string(part.type) else np.int32
         _, offsets, data = part.buffers()
         at = np.frombuffer(offsets, width)[part.offset:part.offset + len(part) + 1].astype(np.int64)
