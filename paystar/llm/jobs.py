@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paystar.llm import exact, jaccard, mixing, quality, sharding, tiling, toxicity
+from paystar.llm import exact, jaccard, mixing, quality, repeats, sharding, tiling, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -73,3 +73,11 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The row that stays for every document, among texts that differ in white space only."""
     return exact.equal_texts(_table(spark, folder, "documents")).select(
         "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document when passages of 200 bytes or more that occur twice are cut out."""
+    return repeats.without_repeats(_table(spark, folder, "documents")).select(
+        "doc_id", F.col("n_bytes").cast("long").alias("n_bytes"),
+        F.aggregate("spans", F.lit(0).cast("long"), lambda n, x: n + x["end"] - x["start"]).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

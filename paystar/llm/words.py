@@ -13,7 +13,7 @@ any executor gives the same ones.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -118,6 +118,13 @@ def word_hashes(raw: np.ndarray, at: np.ndarray, lead: int = 0) -> tuple[np.ndar
     return mix(sums * down[s]), np.searchsorted(s, at)
 
 
+def byte_run_hashes(raw: np.ndarray) -> Callable[[np.ndarray, np.ndarray | int], np.ndarray]:
+    """A function (starts, lengths) that hashes runs of bytes of a slice, each in constant time."""
+    up, down = _POWERS.upto(len(raw))
+    total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_BYTE_VALUES[raw] * up)))
+    return lambda starts, lengths: (total[starts + lengths] - total[starts]) * down[starts]
+
+
 def shingle_hashes(words: np.ndarray, at: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Hash every run of ``n`` words; a row of fewer words (but one) has them all as one shingle."""
     counts = np.diff(at)
