@@ -13,9 +13,9 @@ cross texts, and are judged on the input, not on what is left of it.
    ends of a shared passage.  Their bytes are dealt to buckets by anchor.  In a
    bucket, shards are sorted into Burrows-Wheeler transforms of their own, which
    are then merged: starting from an arbitrary interleave, each round sorts it by
-   one more leading byte through a single stable pass over the transforms.  A
-   boundary that appears in round h separates suffixes with h - 1 common bytes; the
-   intervals without a boundary after ``length`` rounds are the repeated strings.
+   two more leading bytes in a single stable pass over the transforms.  The round
+   in which a boundary appears gives the length of the common prefix there; intervals
+   that still hold several suffixes after ``length`` bytes are the repeated strings.
 
 An anchor with more text than a bucket holds has its strings counted one by one,
 which spreads it over all tasks.
@@ -115,33 +115,31 @@ def transform(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return text[order - 1], order
 
 
-def repeated_strings(shards: list[tuple[np.ndarray, np.ndarray]], length: int) -> np.ndarray:
-    """Merge transforms; returns the places, counted over all shards, where a repeated string starts.
+def repeated_strings(shards: list[tuple[np.ndarray, np.ndarray]], ends: np.ndarray, length: int) -> np.ndarray:
+    """Merge transforms; returns the starts of the strings of ``length`` symbols that occur more than once.
 
-    Symbol 0 ends a text.  Suffixes that are alone in their interval have no
-    equal, nor has anything in front of them, so they leave the interleave.
+    ``ends`` marks the places, counted over all shards, right behind the strings to
+    compare.  Each round moves from there to the suffixes that are longer by two
+    symbols, one if ``length`` is odd at first.  Those alone in their interval have
+    no equal, nor has anything in front of them, so they leave the interleave.
     """
-    before = []  # row of the suffix that is longer by one symbol
-    start = 0
-    for symbols, _ in shards:
-        own = np.empty(len(symbols), np.int32)
-        own[np.argsort(symbols, kind="stable")] = np.arange(start, start + len(symbols), dtype=np.int32)
-        before.append(own)
-        start += len(symbols)
     starts = np.cumsum([0, *(len(x) for x, _ in shards)])
+    symbols = np.concatenate([x for x, _ in shards])
     place = np.concatenate([order + s for (_, order), s in zip(shards, starts)])
-    symbols, before = np.concatenate([x for x, _ in shards]), np.concatenate(before)
-    rows, interval = np.arange(start, dtype=np.int32), np.zeros(start, np.int32)
-    for _ in range(length):
+    longer = np.empty(len(symbols), np.int32)  # row of the suffix with one more symbol in front
+    for (own, _), s in zip(shards, starts):
+        longer[s + np.argsort(own, kind="stable")] = np.arange(s, s + len(own), dtype=np.int32)
+    rows = np.flatnonzero(ends[place]).astype(np.int32)
+    interval = np.zeros(len(rows), np.int32)
+    pairs = symbols[longer].astype(np.uint16) << 8 | symbols
+    for symbols, longer in [(symbols, longer)] * (length % 2) + [(pairs, longer[longer])] * (length // 2):
         leading = symbols[rows]
-        order = np.argsort(leading, kind="stable")[np.count_nonzero(leading == 0):]
-        if not len(order):
-            return np.zeros(0, np.int64)
+        order = np.argsort(leading, kind="stable")
         leading, interval = leading[order], interval[order]
         new = np.ones(len(order) + 1, bool)
         new[1:-1] = (leading[1:] != leading[:-1]) | (interval[1:] != interval[:-1])
         shared = ~(new[:-1] & new[1:])
-        rows, interval = before[rows[order[shared]]], np.cumsum(new[:-1][shared], dtype=np.int32)
+        rows, interval = longer[rows[order[shared]]], np.cumsum(new[:-1][shared], dtype=np.int32)
     return np.sort(place[rows])
 
 
@@ -151,14 +149,15 @@ def _compare(length: int):
         pieces = table["piece"].combine_chunks()
         sizes = _lengths(pieces)
         at = np.concatenate(([0], np.cumsum(sizes + 1)))
-        text = np.zeros(at[-1], np.uint16)
+        text = np.zeros(at[-1], np.uint8)  # UTF-8 has no byte 255, so 0 is free to end a text
         inside = np.ones(at[-1], bool)
         inside[at[1:] - 1] = False
         _, offsets, data = pieces.buffers()
         begin = np.frombuffer(offsets, np.int32)[pieces.offset]
-        text[inside] = np.frombuffer(data, np.uint8)[begin:begin + sizes.sum()].astype(np.uint16) + 1
+        text[inside] = np.frombuffer(data, np.uint8)[begin:begin + sizes.sum()] + 1
         cuts = np.unique(np.append(at[np.searchsorted(at, np.arange(0, at[-1], SHARD_BYTES))], at[-1]))
-        found = repeated_strings([transform(text[a:b]) for a, b in zip(cuts[:-1], cuts[1:])], length)
+        ends = np.arange(at[-1]) - np.repeat(at[:-1], sizes + 1) >= length
+        found = repeated_strings([transform(text[a:b]) for a, b in zip(cuts[:-1], cuts[1:])], ends, length)
         row = np.searchsorted(at, found, "right") - 1
         known = table["repeated"].to_numpy()
         found, row = found[~known[row]], row[~known[row]]
@@ -199,10 +198,11 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     texts = (profile.join(bounded_broadcast(copied), same, "left")
              .where(F.col("copies").isNull() | F.col("doc_id").eqNullSafe(F.col("keeper")))
              .select(*same, "doc_id", F.col("copies").isNotNull().alias("copied"), F.inline("units")))
-    anchors = (texts.groupBy("anchor").agg(F.min("digest").alias("low"), F.max("digest").alias("high"),
+    # Stored, so that the join below has plain shuffles on both sides and large anchors can be split.
+    anchors = stored(texts.groupBy("anchor").agg(F.min("digest").alias("low"), F.max("digest").alias("high"),
                                            (F.count("*") + F.max(F.col("copied").cast("int"))).alias("n"))
-               .where("n > 1").select("anchor", (F.col("low") != F.col("high")).alias("mixed")))
-    shared = stored(texts.join(anchors, "anchor"), "shared")
+                     .where("n > 1").select("anchor", (F.col("low") != F.col("high")).alias("mixed")), "anchors")
+    shared = stored(texts.join(bounded_broadcast(anchors), "anchor"), "shared")
     whole = shared.where("not mixed and not copied")
 
     each = ["anchor", "digest"]
