@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from paystar.schema import MONEY
 
 DATE_PATTERN = "yyyy-M-d"
-DATE_SHAPE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
-DIGITS = r"^[0-9]+$"
-PLAIN_DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+DATE_SHAPE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
+DIGITS = r"^[0-9]+\z"
+PLAIN_DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 
 INT_MAX = 2_147_483_647
 LONG_MAX_TEXT = "9223372036854775807"

@@ -407,12 +407,12 @@ def cluster_payment_summary(spark: SparkSession, tables: str) -> DataFrame:
 
 # ---------------------------------------------------------------- forecasting and scoring
 
-def spend_forecast_by_state(spark: SparkSession, tables: str, horizon: int = 3, window: int = 6) -> DataFrame:
-    return forecast.spend_forecast_by_state(_star(spark, tables), horizon, window)
+def spend_forecast_by_state(spark: SparkSession, tables: str, horizon: int = 3) -> DataFrame:
+    return forecast.spend_forecast_by_state(_star(spark, tables), horizon)
 
 
-def forecast_backtest(spark: SparkSession, tables: str, horizon: int = 3, window: int = 6) -> DataFrame:
-    return forecast.forecast_backtest(_star(spark, tables), horizon, window)
+def forecast_backtest(spark: SparkSession, tables: str, horizon: int = 3) -> DataFrame:
+    return forecast.forecast_backtest(_star(spark, tables), horizon)
 
 
 def payment_anomaly_scoring(spark: SparkSession, tables: str) -> DataFrame:

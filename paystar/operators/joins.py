@@ -6,6 +6,9 @@ of the side's optimized plan, which costs no job: for file scans it comes
 from the file sizes, projections scale it by row width, and filters and
 aggregates never lower it, so it bounds the real size from above (up to
 compression, which the limit allows for).
+For an aggregate the estimate follows its input instead of its result, so small
+aggregates of a large table are stored first (``session.stored``): their size is
+then that of their own files.
 A side whose estimate is too large gets no hint; AQE then measures the real
 shuffle output at run time and broadcasts only if it turns out small.
 """

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from paystar.functions.raw import cast_code, cast_id, has_id, typed_payment_columns
 from paystar.operators.joins import bounded_broadcast
-from paystar.schema import BENEFICIARIES, MUNICIPALITIES, Star, table_path
-from paystar.session import checkpoint_root
+from paystar.schema import BENEFICIARIES, MUNICIPALITIES, STAR_TABLES, Star, table_path
+from paystar.session import checkpoint_root, stored
 
 
 class LoadError(RuntimeError):
@@ -30,9 +30,8 @@ def kept_rows(staging: DataFrame) -> DataFrame:
 
 def municipality_candidates(staging: DataFrame) -> DataFrame:
     """Distinct (code, name, state) of all raw rows, kept or not."""
-    return (staging.select(cast_code("municipality_id").alias("municipality_id"),
-                           "municipality_name", "state")
-            .where(F.col("municipality_id").isNotNull()).distinct())
+    return (staging.where(F.col("municipality_id").isNotNull())
+            .select(cast_code("municipality_id", strict=True).alias("municipality_id"), "municipality_name", "state").distinct())
 
 
 def new_municipalities(staging: DataFrame, municipalities: DataFrame) -> DataFrame:
@@ -54,7 +53,7 @@ def add_new_municipalities(staging: DataFrame, municipalities: DataFrame) -> Dat
 def beneficiary_candidates(staging: DataFrame) -> DataFrame:
     """One row per beneficiary id of the kept rows: smallest name, then smallest tax id, NULL last."""
     rows = kept_rows(staging).select(
-        cast_id("beneficiary_id").alias("beneficiary_id"), "beneficiary_name", "tax_id")
+        cast_id("beneficiary_id", strict=True).alias("beneficiary_id"), "beneficiary_name", "tax_id")
     chosen = rows.groupBy("beneficiary_id").agg(F.min(F.struct(
         "beneficiary_name", F.col("tax_id").isNull().alias("no_tax"), "tax_id")).alias("v"))
     return chosen.select("beneficiary_id", "v.beneficiary_name", "v.tax_id")
@@ -111,10 +110,6 @@ def max_payment_id(payments: DataFrame) -> int:
     return int(value) if value is not None else 0
 
 
-def write_dimension(df: DataFrame, path: str) -> None:
-    df.write.mode("errorifexists").parquet(path)
-
-
 def append_payments(df: DataFrame, path: str) -> None:
     """Append fact rows partitioned by reference month, sorted by person inside.
 
@@ -126,57 +121,39 @@ def append_payments(df: DataFrame, path: str) -> None:
 
 
 def load_star(spark: SparkSession, staging: DataFrame, star: Star, out_root: str,
-              facts_path: str | None = None) -> tuple[DataFrame, Star]:
-    """Validate the batch, write the grown dimensions, then append its payments.
-
-    Dimensions are written whole to ``out_root``.  New payments go to
-    ``<out_root>/payments.parquet`` or, when ``facts_path`` is given, are
-    appended to that folder, which then holds the whole fact table.  Nothing
-    is written when any check fails.  Returns the per-table counts and the
-    star after the load.
+              grow: bool = False) -> tuple[DataFrame, Star]:
+    """Validate the batch, then append its new dimension rows and payments below ``out_root``.
+
+    Only new rows are written, municipalities and beneficiaries first.  With
+    ``grow`` the folder holds the given star already and grows in place; without
+    it the folder gets the new rows alone.  Nothing is written when any check
+    fails.  Returns the per-table counts and the star after the load.
+
+    ``staging`` holds the nine raw text fields, as ``read_payment_files`` returns them.
     """
-    from paystar.operators.integrity import check_required_columns, unparseable_staging_rows
-
-    names = ("municipalities", "beneficiaries", "payments")
-    staging = staging.persist()
-    try:
-        if unparseable_staging_rows(staging).limit(1).count():
-            raise LoadError("the batch holds values that do not parse; see unparseable_staging_rows")
-        added_municipalities = new_municipalities(staging, star.municipalities).persist()
-        added_beneficiaries = new_beneficiaries(staging, star.beneficiaries).persist()
-        municipalities = star.municipalities.select(*MUNICIPALITIES.fieldNames()).unionByName(added_municipalities)
-        beneficiaries = star.beneficiaries.select(*BENEFICIARIES.fieldNames()).unionByName(added_beneficiaries)
-        typed = build_payments(staging)
-        new_payments = assign_payment_ids(typed, max_payment_id(star.payments)).persist()
-        incoming = Star(payments=new_payments, municipalities=added_municipalities,
-                        beneficiaries=added_beneficiaries)
-        if check_required_columns(incoming).where(F.col("violations") > 0).limit(1).count():
-            raise LoadError("incoming rows break required-column or length rules")
-        orphans = (new_payments.join(beneficiaries.select("beneficiary_id"), "beneficiary_id", "left_anti")
-                   .unionByName(new_payments.join(bounded_broadcast(municipalities.select("municipality_id")),
-                                                  "municipality_id", "left_anti")))
-        if orphans.limit(1).count():
-            raise LoadError("incoming payments name a missing dimension row")
-        before = {n: star.table(n).count() for n in names}
-        added = {"municipalities": added_municipalities.count(),
-                 "beneficiaries": added_beneficiaries.count(),
-                 "payments": new_payments.count()}
-        write_dimension(municipalities, table_path(out_root, "municipalities"))
-        write_dimension(beneficiaries, table_path(out_root, "beneficiaries"))
-        append_payments(new_payments, facts_path or table_path(out_root, "payments"))
-    finally:
-        staging.unpersist()
-    result = spark.createDataFrame(
-        [(n, before[n], added[n], before[n] + added[n]) for n in names],
-        "table_name string, rows_before bigint, rows_added bigint, rows_after bigint")
-    if facts_path:
-        facts = spark.read.parquet(facts_path).select(*star.payments.columns)
-    else:
-        loaded = spark.read.parquet(table_path(out_root, "payments")).select(*star.payments.columns)
-        facts = star.payments.unionByName(loaded)
-    after = Star(payments=facts,
-                 municipalities=spark.read.parquet(table_path(out_root, "municipalities")),
-                 beneficiaries=spark.read.parquet(table_path(out_root, "beneficiaries")))
+    from paystar.operators.integrity import check_required_columns, find_orphan_payments, unparseable_staging_rows
+
+    if "line_no" not in staging.columns:
+        staging = staging.withColumn("line_no", F.lit(None).cast("bigint"))
+    if not unparseable_staging_rows(staging).isEmpty():
+        raise LoadError("the batch holds values that do not parse; see unparseable_staging_rows")
+    # Stored before anything is appended: the tables they are compared with may be the ones that grow.
+    added = Star(municipalities=stored(new_municipalities(staging, star.municipalities), "new-municipalities"),
+                 beneficiaries=stored(new_beneficiaries(staging, star.beneficiaries), "new-beneficiaries"),
+                 payments=stored(assign_payment_ids(build_payments(staging), max_payment_id(star.payments)), "new-payments"))
+    after = Star(**{n: star.table(n).select(*added.table(n).columns).unionByName(added.table(n)) for n in STAR_TABLES})
+    if not check_required_columns(added).where("violations > 0").isEmpty():
+        raise LoadError("incoming rows break required-column or length rules")
+    if not find_orphan_payments(after.replace(payments=added.payments)).isEmpty():
+        raise LoadError("incoming payments name a missing dimension row")
+    counts = [(n, star.table(n).count(), added.table(n).count()) for n in ("municipalities", "beneficiaries", "payments")]
+    for name in ("municipalities", "beneficiaries"):
+        added.table(name).write.mode("append" if grow else "errorifexists").parquet(table_path(out_root, name))
+    append_payments(added.payments, table_path(out_root, "payments"))
+    result = spark.createDataFrame([(n, before, new, before + new) for n, before, new in counts],
+                                   "table_name string, rows_before bigint, rows_added bigint, rows_after bigint")
+    if grow:
+        after = Star(**{n: spark.read.parquet(table_path(out_root, n)).select(*added.table(n).columns) for n in STAR_TABLES})
     return result, after
 
 

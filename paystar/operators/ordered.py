@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paystar.operators.joins import bounded_broadcast
-from paystar.session import checkpoint_root
+from paystar.session import checkpoint_root, stored
 
 ROWS_PER_RANGE = 2_000_000
 
@@ -72,7 +72,7 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
     ``probabilities`` plus ``n`` (row count).
     """
     group_cols = list(group_cols)
-    freq = frequency_table(df, group_cols, value_col)
+    freq = stored(frequency_table(df, group_cols, value_col), "frequencies")
     cum = cumulative_by_group(freq, group_cols, value_col, ["n"], rows_per_range)
     totals = freq.groupBy(*group_cols).agg(F.sum("n").alias("total"))
     targets = None
@@ -114,8 +114,8 @@ def sample_per_group(df: DataFrame, group_cols: Sequence[str], k: int, key: F.Co
     sizes = keyed.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"))
     margin = k + 4.0 * math.sqrt(k) + 8.0
     thresholds = sizes.withColumn("_t", F.least(F.lit(1.0), F.lit(margin) / F.col("_n")))
-    for _ in range(60):
-        thresholds = thresholds.checkpoint(eager=True)
+    while True:
+        thresholds = stored(thresholds, "thresholds")
         candidates = (keyed.join(bounded_broadcast(thresholds), group_cols)
                       .where(F.col("_key") < F.col("_t"))
                       .checkpoint(eager=True))

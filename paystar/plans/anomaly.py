@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from paystar.functions.dates import month_start, months_between_months
 from paystar.operators.joins import bounded_broadcast
 from paystar.schema import Star
+from paystar.session import stored
 
 
 def _loo_z(value: F.Column, n: str, s: str, ss: str) -> F.Column:
@@ -50,8 +51,8 @@ def payment_anomaly_scoring(star: Star) -> DataFrame:
         F.count(F.lit(1)).alias("repeats"))
     scored = (p.withColumn("m", month_start("reference_month"))
               .join(person, "beneficiary_id")
-              .join(bounded_broadcast(place), ["municipality_id", "ref_year"])
-              .join(bounded_broadcast(lag.select("lag_months", "lag_rarity")), "lag_months")
+              .join(bounded_broadcast(stored(place, "places")), ["municipality_id", "ref_year"])
+              .join(bounded_broadcast(stored(lag.select("lag_months", "lag_rarity"), "lags")), "lag_months")
               .join(person_place, ["beneficiary_id", "municipality_id"])
               .join(repeats, ["beneficiary_id", "municipality_id", "m"]))
     z_person = F.coalesce(_loo_z(F.col("a"), "pn", "ps", "pss"), F.lit(0.0))

@@ -167,18 +167,16 @@ def refresh_month_summary(summary_path: str, payments: DataFrame, batch: DataFra
     touched = batch.select("municipality_id", month_start("reference_month").alias("month")).distinct()
     touched = bounded_broadcast(touched.checkpoint(eager=True))
     touched_months = touched.select("month").distinct()
-    history = (payments.select(*batch.columns).withColumn("month", month_start("reference_month"))
+    first, last = touched.agg(F.min("month"), F.last_day(F.max("month"))).first()
+    history = (payments.where(F.col("reference_month").between(F.lit(first), F.lit(last)))
+               .select(*batch.columns).withColumn("month", month_start("reference_month"))
                .join(touched, ["municipality_id", "month"], "left_semi").drop("month"))
     recomputed = municipality_month_summary(history.unionByName(batch))
     kept = (stored.join(F.broadcast(touched_months), "month", "left_semi")
             .join(touched, ["municipality_id", "month"], "left_anti"))
     rewrite = kept.select(*cols).unionByName(recomputed.select(*cols)).checkpoint(eager=True)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        rewrite.repartition("month").write.mode("overwrite").partitionBy("month").parquet(summary_path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (rewrite.repartition("month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("month").parquet(summary_path))
     return spark.read.parquet(summary_path).select(*cols)
 
 

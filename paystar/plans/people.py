@@ -14,6 +14,7 @@ from paystar.functions.dates import month_index, month_start
 from paystar.operators.joins import with_municipality
 from paystar.plans.common import money_sum, payments_in_year
 from paystar.schema import MONEY_TOTAL, Star
+from paystar.session import stored
 
 
 def person_months(payments: DataFrame) -> DataFrame:
@@ -209,7 +210,10 @@ def top_beneficiaries_by_total(star: Star, year: int = 2024, k: int = 100) -> Da
     top = per.orderBy(F.col("total_amount").desc(), F.col("beneficiary_id")).limit(k)
     ranked = top.withColumn("ranking", F.rank().over(Window.orderBy(F.col("total_amount").desc())).cast("bigint"))
     names = star.beneficiaries.select("beneficiary_id", "beneficiary_name")
-    return (names.join(F.broadcast(ranked), "beneficiary_id", "right")
+    ranked = stored(ranked, "top-people")
+    # The k rows travel to the names, so the dimension is scanned but not shuffled.
+    names = names.join(F.broadcast(ranked.select("beneficiary_id")), "beneficiary_id")
+    return (ranked.join(names, "beneficiary_id", "left")
             .select("beneficiary_id", "beneficiary_name", "total_amount", "payments", "municipalities", "ranking"))
 
 

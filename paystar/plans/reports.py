@@ -25,6 +25,7 @@ from paystar.plans.common import (
     decimal_mean, largest_city, located_in_year, money_sum, payments_in_year, pct,
 )
 from paystar.schema import Star
+from paystar.session import stored
 
 FOCUS_STATES = ("BA", "PI", "MA", "PA", "SE")
 
@@ -41,8 +42,8 @@ def payment_history(star: Star, beneficiary_id: int, municipality_id: int, year:
     place = star.municipalities.where(F.col("municipality_id") == municipality_id).select("municipality_id")
     rows = (star.payments
             .where((F.col("beneficiary_id") == beneficiary_id) & (F.col("municipality_id") == municipality_id))
-            .join(F.broadcast(person.limit(1)), "beneficiary_id")
-            .join(F.broadcast(place.limit(1)), "municipality_id"))
+            .join(bounded_broadcast(person), "beneficiary_id")
+            .join(bounded_broadcast(place), "municipality_id"))
     ref_year, post_year = F.year("reference_month"), F.year("posting_month")
     retro = (ref_year == year - 1) & (post_year == year)
     label = F.date_format("reference_month", "MM-yyyy")
@@ -100,21 +101,22 @@ def city_vs_state_trend(star: Star, city: str | None = None, state: str = "SP",
                    .agg(F.count_distinct("beneficiary_id").alias("city_beneficiaries")))
     per_code = in_state.groupBy(month, "municipality_id").agg(
         F.count_distinct("beneficiary_id").alias("people"))
-    state_mean = per_code.groupBy("month").agg(
-        (F.sum("people").cast("decimal(20,0)") / F.count(F.lit(1)).cast("decimal(20,0)")).alias("mean"))
-    joined = city_counts.join(state_mean, "month")
+    in_month = per_code.groupBy("month").agg(F.sum("people").alias("people"), F.count(F.lit(1)).alias("places"))
+    joined = city_counts.join(in_month, "month").withColumn("one", F.lit(1))
     w = Window.orderBy("month")  # at most twelve rows
 
-    def change(col: str):
-        now = F.col(col).cast("decimal(38,18)")
-        before = F.coalesce(F.lag(col).over(w), F.col(col)).cast("decimal(38,18)")
-        return F.round(F.try_divide((now - before) * 100, before), 2).cast("double")
+    def change(total: str, parts: str):
+        """Change of ``total / parts`` in percent, from whole numbers with one division, so it is rounded once."""
+        now, n = F.col(total).cast("decimal(15,0)"), F.col(parts).cast("decimal(6,0)")
+        before, n_before = (F.coalesce(F.lag(c).over(w), F.col(c)).cast(kind)
+                            for c, kind in ((total, "decimal(15,0)"), (parts, "decimal(6,0)")))
+        return F.round(F.try_divide((now * n_before - before * n) * 100, before * n), 2).cast("double")
 
     return (joined.select(
         "month", F.col("city_beneficiaries").cast("bigint"),
-        F.round("mean", 0).cast("double").alias("state_avg_beneficiaries"),
-        change("city_beneficiaries").alias("city_change_pct"),
-        change("mean").alias("state_change_pct"))
+        F.round(F.col("people").cast("decimal(20,0)") / F.col("places").cast("decimal(20,0)"), 0).cast("double").alias("state_avg_beneficiaries"),
+        change("city_beneficiaries", "one").alias("city_change_pct"),
+        change("people", "places").alias("state_change_pct"))
         .orderBy("month"))
 
 
@@ -178,7 +180,7 @@ def payment_outliers(star: Star, year: int = 2024, factor: float | int | Decimal
     stats = in_year.groupBy("municipality_id").agg(
         F.sum("amount").alias("_total"), F.count(F.lit(1)).alias("_n"))
     factor_lit = F.lit(Decimal(str(factor)))
-    flagged = (in_year.join(bounded_broadcast(stats), "municipality_id")
+    flagged = (in_year.join(bounded_broadcast(stored(stats, "municipality-means")), "municipality_id")
                .where(F.col("amount") * F.col("_n") > factor_lit * F.col("_total")))
     names = star.beneficiaries.select("beneficiary_id", "beneficiary_name")
     places = bounded_broadcast(star.municipalities.select("municipality_id", "municipality_name", "state"))

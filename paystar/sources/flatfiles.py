@@ -46,12 +46,18 @@ def write_payment_files(flat: DataFrame, path: str, partition_by: tuple[str, ...
                         max_records_per_file: int = 1_000_000) -> None:
     """Write flat rows as ';' separated UTF-8 files with a header, in partition folders.
 
+    The files keep all nine fields: the folders are named for copies of the
+    partition columns (``by_state=...``).  A line break inside a value becomes a
+    space, as the layout has one line per row.
+
     Range partitioning on the partition columns plus the person id spreads a
     hot state or month over several tasks while keeping few files per folder.
     """
-    (flat.repartitionByRange(*partition_by, "beneficiary_id")
+    one_line = flat.select(*(F.regexp_replace(c, r"[\r\n]+", " ").alias(c) for c in flat.columns),
+                           *(F.col(c).alias(f"by_{c}") for c in partition_by))
+    (one_line.repartitionByRange(*partition_by, "beneficiary_id")
      .write.mode("errorifexists").option("maxRecordsPerFile", max_records_per_file)
-     .options(**WRITE_OPTIONS).partitionBy(*partition_by).csv(path))
+     .options(**WRITE_OPTIONS).partitionBy(*(f"by_{c}" for c in partition_by)).csv(path))
 
 
 # Reference statement for DuckDB over tables registered under their own names.

@@ -53,7 +53,7 @@ def test_backtest_replays_the_forecast_from_each_origin(star):
 def test_backtest_scores_against_final_spend(star):
     report = forecast_backtest(star, horizon=2).toPandas()
     overall = report[report["step"].isna()].iloc[0]
-    assert overall["origins"] > 0 and 0 <= overall["band_coverage"] <= 1
+    assert overall["origins"] > 0 and 0.8 <= overall["band_coverage"] <= 1  # nine in ten are aimed at
     # Brute force for one state and step: replay the scored origins one by one.
     actual = monthly_spend_by_state(star).select("state", "month", F.col("total_amount").cast("double").alias("y"))
     row = report[(report["state"] == "SP") & (report["step"] == 1)].iloc[0]
