@@ -4,7 +4,9 @@ Raw rows land as Parquet files in the staging layout; a file stream source
 picks them up.  Sinks written from ``foreachBatch`` are replay-safe: each
 micro-batch writes only below ``<table>/batch_id=<id>`` with overwrite, and
 reads only batch ids smaller than its own, so a batch re-run after a failure
-rewrites exactly its own output.  Stateful aggregations keep their state in
+rewrites exactly its own output.  Tables that later batches read back are also
+joined into larger segments, so a batch opens a few folders however many came
+before it, and every row is rewritten only a few times.  Stateful aggregations keep their state in
 the query checkpoint and emit updated keys, stored the same way; the current
 value of a key is its row from the highest batch id.
 """
@@ -19,6 +21,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from paystar.schema import STAGING
 
+# Batches joined into one segment, and segments into the next larger one.
+SEGMENT = 16
+
 
 def staging_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream of landed raw rows below ``source`` (a folder or a glob of Parquet files)."""
@@ -56,14 +61,42 @@ def write_batch(df: DataFrame, table: str, batch_id: int, partition_by: Sequence
     writer.parquet(f"{table}/batch_id={batch_id}")
 
 
-def read_batches(spark: SparkSession, table: str, below: int | None = None,
-                 upto: int | None = None) -> DataFrame | None:
-    """Rows of committed batches (``batch_id < below`` or ``<= upto``), or None when there are none."""
+def segments(batches: int) -> list[tuple[int, int]]:
+    """(first batch, number of batches) of the largest segments that hold the first ``batches`` batches."""
+    size, first, out = 1, 0, []
+    while size * SEGMENT <= batches:
+        size *= SEGMENT
+    while size:
+        while first + size <= batches:
+            out.append((first, size))
+            first += size
+        size //= SEGMENT
+    return out
+
+
+def _segment_path(table: str, first: int, size: int) -> str:
+    return f"{table}/batch_id={first}" if size == 1 else f"{table}_joined/size={size}/first={first}"
+
+
+def join_batches(spark: SparkSession, table: str, batch_id: int) -> None:
+    """Write the segments that end with this batch; call it once the batch is stored."""
+    part, size = 1, SEGMENT
+    while (batch_id + 1) % size == 0:
+        start = batch_id + 1 - size
+        parts = [_segment_path(table, first, part) for first in range(start, batch_id + 1, part)]
+        spark.read.parquet(*parts).hint("rebalance").write.mode("overwrite").parquet(_segment_path(table, start, size))
+        part, size = size, size * SEGMENT
+
+
+def with_earlier(rows: DataFrame, table: str, batch_id: int) -> DataFrame:
+    """``rows`` and, in the same columns, what all batches before ``batch_id`` stored in ``table``."""
+    paths = [_segment_path(table, *s) for s in segments(batch_id)]
+    return rows.unionByName(rows.sparkSession.read.schema(rows.schema).parquet(*paths)) if paths else rows
+
+
+def read_batches(spark: SparkSession, table: str) -> DataFrame | None:
+    """Rows of all committed batches, or None when there are none."""
     ids = batch_ids(spark, table)
-    if below is not None:
-        ids = [i for i in ids if i < below]
-    if upto is not None:
-        ids = [i for i in ids if i <= upto]
     if not ids:
         return None
     paths = [f"{table}/batch_id={i}" for i in ids]

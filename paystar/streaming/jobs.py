@@ -10,20 +10,21 @@ a stopped query with the same checkpoint resumes where it stopped.
 from __future__ import annotations
 
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paystar.functions.raw import cast_code, cast_id, has_id, parse_amount, parse_date
-from paystar.operators.counters import add_counts, beneficiary_counts_full
+from paystar.operators.counters import beneficiary_counts_full
 from paystar.operators.integrity import check_required_columns, unparseable_staging_rows
 from paystar.operators.joins import bounded_broadcast
 from paystar.operators.load import LoadError, assign_payment_ids, build_payments, new_beneficiaries, new_municipalities
 from paystar.schema import BENEFICIARIES, MONEY_TOTAL, MUNICIPALITIES, Star
 from paystar.session import path_exists
 from paystar.streaming.common import (
-    batch_ids, latest_per_key, read_batches, staging_stream, upsert_sink, utc_day, write_batch,
+    batch_ids, join_batches, latest_per_key, read_batches, staging_stream, upsert_sink, utc_day, with_earlier, write_batch,
 )
 
 
@@ -50,11 +51,11 @@ def stream_beneficiary_counts(spark: SparkSession, source: str, star: Star, out_
 
     Each micro-batch stores the first sighting (earliest arrival, then
     lowest reference month, then lowest code) of every new person it
-    contains, the codes it adds and the people it appends to the dimension;
-    the counter snapshot of a batch is the full counter of the star plus one
-    per new person, placed by their earliest sighting over all batches so
-    far.  Snapshots only read earlier or equal batch ids, so replays are
-    harmless and the result does not depend on how rows were batched.
+    contains, the codes it adds and the people it appends to the dimension.
+    It then carries the previous counter on: a person never seen before counts
+    where first sighted, and one whom this batch places earlier moves there.  Only
+    earlier batches are read, so replays are harmless and the result does not
+    depend on how rows were batched.
     """
     base_path = f"{out_root}/base_counts"
     if not path_exists(spark, f"{base_path}/_SUCCESS"):
@@ -74,18 +75,23 @@ def stream_beneficiary_counts(spark: SparkSession, source: str, star: Star, out_
                                     "first.municipality_id", "who.beneficiary_name", "who.tax_id"),
                         sightings, batch_id)
             write_batch(new_municipalities(batch, star.municipalities), places, batch_id)
-            so_far = read_batches(spark, sightings, upto=batch_id)
-            firsts = so_far.groupBy("beneficiary_id").agg(
-                F.min(F.struct("received_at", "reference_month", "municipality_id")).alias("f")
-            ).select("beneficiary_id", "f.municipality_id")
-            added_codes = read_batches(spark, places, upto=batch_id).select("municipality_id")
-            dimension = star.municipalities.select("municipality_id").unionByName(added_codes).distinct()
-            write_batch(add_counts(spark.read.parquet(base_path), firsts, dimension), counts, batch_id)
-            earlier = read_batches(spark, sightings, below=batch_id)
             mine = spark.read.parquet(f"{sightings}/batch_id={batch_id}")
-            fresh = mine if earlier is None else mine.join(earlier.select("beneficiary_id"), "beneficiary_id",
-                                                           "left_anti")
-            write_batch(fresh.select(*BENEFICIARIES.fieldNames()), people, batch_id)
+            first = F.min(F.struct("received_at", "reference_month", "municipality_id"))
+            before = (with_earlier(mine.where("false"), sightings, batch_id)
+                      .join(bounded_broadcast(mine.select("beneficiary_id")), "beneficiary_id", "left_semi")
+                      .groupBy("beneficiary_id").agg(first.alias("before")))
+            placed = (mine.withColumn("now", F.struct("received_at", "reference_month", "municipality_id"))
+                      .join(before, "beneficiary_id", "left"))
+            write_batch(placed.where("before is null").select(*BENEFICIARIES.fieldNames()), people, batch_id)
+            moved = placed.where("before is null or now < before")
+            previous = spark.read.parquet(f"{counts}/batch_id={batch_id - 1}" if batch_id else base_path)
+            changes = [spark.read.parquet(f"{places}/batch_id={batch_id}").select("municipality_id", F.lit(0)),
+                       moved.select("now.municipality_id", F.lit(1)),
+                       moved.where("before is not null").select("before.municipality_id", F.lit(-1))]
+            counter = reduce(DataFrame.union, changes, previous.select("municipality_id", "beneficiary_count"))
+            write_batch(counter.groupBy("municipality_id").agg(F.sum("beneficiary_count").alias("beneficiary_count")),
+                        counts, batch_id)
+            join_batches(spark, sightings, batch_id)
         finally:
             batch.unpersist()
 
@@ -158,7 +164,11 @@ def stream_daily_arrivals(spark: SparkSession, source: str, out_root: str, check
 
 
 def stream_daily_arrivals_result(spark: SparkSession, out_root: str) -> DataFrame:
-    return latest_per_key(read_batches(spark, f"{out_root}/daily_arrivals"), ["arrival_day", "state"])
+    rows = read_batches(spark, f"{out_root}/daily_arrivals")
+    if rows is None:
+        return spark.createDataFrame([], "arrival_day date, state string, rows bigint, skipped_rows bigint, "
+                                         f"amount {MONEY_TOTAL.simpleString()}")
+    return latest_per_key(rows, ["arrival_day", "state"])
 
 
 def stream_monthly_totals(spark: SparkSession, source: str, out_root: str, checkpoint: str,
@@ -173,7 +183,10 @@ def stream_monthly_totals(spark: SparkSession, source: str, out_root: str, check
 
 
 def stream_monthly_totals_result(spark: SparkSession, out_root: str) -> DataFrame:
-    return latest_per_key(read_batches(spark, f"{out_root}/monthly_totals"), ["state", "month"])
+    rows = read_batches(spark, f"{out_root}/monthly_totals")
+    if rows is None:
+        return spark.createDataFrame([], f"state string, month date, total_amount {MONEY_TOTAL.simpleString()}, payments bigint")
+    return latest_per_key(rows, ["state", "month"])
 
 
 def stream_payment_outliers(spark: SparkSession, source: str, out_root: str, checkpoint: str, factor=2,
@@ -195,9 +208,8 @@ def stream_payment_outliers(spark: SparkSession, source: str, out_root: str, che
             write_batch(typed, rows_t, batch_id)
             partial = typed.groupBy("municipality_id", "ref_year").agg(
                 F.sum("amount").cast(MONEY_TOTAL).alias("total"), F.count(F.lit(1)).alias("n"))
-            earlier = [i for i in batch_ids(spark, stats_t) if i < batch_id]
-            if earlier:
-                previous = spark.read.parquet(f"{stats_t}/batch_id={earlier[-1]}")
+            if batch_id:
+                previous = spark.read.parquet(f"{stats_t}/batch_id={batch_id - 1}")
                 partial = previous.unionByName(partial).groupBy("municipality_id", "ref_year").agg(
                     F.sum("total").cast(MONEY_TOTAL).alias("total"), F.sum("n").alias("n"))
             write_batch(partial, stats_t, batch_id)
@@ -248,19 +260,12 @@ def stream_load_star(spark: SparkSession, source: str, star: Star, out_root: str
         try:
             if unparseable_staging_rows(batch).limit(1).count():
                 raise LoadError(f"micro-batch {batch_id} holds values that do not parse")
-            earlier_m = read_batches(spark, mun_t, below=batch_id)
-            earlier_b = read_batches(spark, ben_t, below=batch_id)
-            municipalities = star.municipalities.select(*MUNICIPALITIES.fieldNames())
-            if earlier_m is not None:
-                municipalities = municipalities.unionByName(earlier_m.select(*MUNICIPALITIES.fieldNames()))
-            beneficiaries = star.beneficiaries.select(*BENEFICIARIES.fieldNames())
-            if earlier_b is not None:
-                beneficiaries = beneficiaries.unionByName(earlier_b.select(*BENEFICIARIES.fieldNames()))
+            municipalities = with_earlier(star.municipalities.select(*MUNICIPALITIES.fieldNames()), mun_t, batch_id)
+            beneficiaries = with_earlier(star.beneficiaries.select(*BENEFICIARIES.fieldNames()), ben_t, batch_id)
             added_m = new_municipalities(batch, municipalities).persist()
             added_b = new_beneficiaries(batch, beneficiaries).persist()
             typed = build_payments(batch)
-            marks = read_batches(spark, ids_t, below=batch_id)
-            start = base_max if marks is None else max(base_max, marks.agg(F.max("max_id")).first()[0] or 0)
+            start = spark.read.parquet(f"{ids_t}/batch_id={batch_id - 1}").first()["max_id"] if batch_id else base_max
             payments = assign_payment_ids(typed, start).persist()
             incoming = Star(payments=payments, municipalities=added_m, beneficiaries=added_b)
             if check_required_columns(incoming).where(F.col("violations") > 0).limit(1).count():
@@ -271,6 +276,8 @@ def stream_load_star(spark: SparkSession, source: str, star: Star, out_root: str
             top = payments.agg(F.max("payment_id").alias("max_id")).first()[0]
             write_batch(spark.createDataFrame([(int(top if top is not None else start),)], "max_id bigint"),
                         ids_t, batch_id)
+            for table in (mun_t, ben_t):
+                join_batches(spark, table, batch_id)
             for df in (added_m, added_b, payments):
                 df.unpersist()
         finally:

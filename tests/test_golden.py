@@ -132,6 +132,13 @@ def test_counter_and_median_from_counts(golden):
     assert medians == {"MG": 1.0, "BA": 1.0, "SP": 1.0, "RJ": 0.0}
 
 
+def test_counter_drift(spark):
+    maintained, rebuilt = (spark.createDataFrame(rows, "municipality_id int, beneficiary_count long")
+                           for rows in ([(1, 5), (2, 3), (3, 0), (4, 2)], [(1, 5), (2, 4), (5, 1)]))
+    rows = sorted(map(tuple, counters.counter_drift(maintained, rebuilt).collect()))
+    assert rows == [(2, 3, 4, -1), (4, 2, 0, 2), (5, 0, 1, -1)]
+
+
 def test_removal_requests(spark, golden):
     _, star = golden
     requests = spark.createDataFrame(

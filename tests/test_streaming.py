@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from paystar.operators.counters import apply_count_delta, beneficiary_counts_full
 from paystar.operators.load import load_star
 from paystar.schema import STAGING, read_staging, read_star
+from paystar.streaming import common
 from paystar.streaming import jobs as streams
 from paystar.streaming.common import run_until_done
 
@@ -31,7 +32,15 @@ def _sources(staging) -> list[str]:
     return [r[0] for r in staging.select("source_file").distinct().orderBy("source_file").collect()]
 
 
-def test_counter_stream_survives_restart_and_matches_batch(spark, small, tmp_path):
+def test_segments_hold_every_batch_once():
+    for batches in (0, 1, 15, 16, 17, 255, 256, 4_097, 70_000):
+        found = common.segments(batches)
+        assert [first for first, _ in found] == [sum(n for _, n in found[:i]) for i in range(len(found))]
+        assert sum(n for _, n in found) == batches and len(found) <= 15 * 5
+
+
+def test_counter_stream_survives_restart_and_matches_batch(spark, small, tmp_path, monkeypatch):
+    monkeypatch.setattr(common, "SEGMENT", 2)
     star, staging = small
     folder, out, ck = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ck")
     names = _sources(staging)
@@ -62,8 +71,9 @@ def test_rerunning_a_finished_stream_changes_nothing(spark, small, tmp_path):
     assert sum(r[2] for r in first) == staging.count()
 
 
-def test_replayed_micro_batch_is_idempotent(spark, small, tmp_path):
+def test_replayed_micro_batch_is_idempotent(spark, small, tmp_path, monkeypatch):
     """Deleting the last commit makes the stream run that batch again on restart."""
+    monkeypatch.setattr(common, "SEGMENT", 2)
     star, staging = small
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
     landing = _land(staging, str(tmp_path / "landing"), _sources(staging))
@@ -122,3 +132,25 @@ def test_new_beneficiaries_stream_first_sighting(spark, small, tmp_path):
                                                     str(tmp_path / "ck")))
     got = [tuple(r) for r in streams.stream_new_beneficiaries_result(spark, str(tmp_path / "o")).collect()]
     assert got == [(777, dt.datetime(2025, 2, 1, 8), "b.csv", 100, 2)]
+
+
+def test_a_later_batch_can_place_a_person_earlier(spark, golden, tmp_path):
+    """Made-up raw rows: the second file to land had arrived first, and names another municipality."""
+    star = golden[1]
+    row = ("2025-01-01", "2025-01-01", "MG")
+    files = [("late.csv", 1, dt.datetime(2025, 2, 9), *row, "10", "ALFA", None, "777", "NEW", "600,00"),
+             ("early.csv", 1, dt.datetime(2025, 2, 1), *row, "11", "BETA", None, "777", "NEW", "600,00")]
+    out, before = str(tmp_path / "out"), dict(map(tuple, beneficiary_counts_full(star).collect()))
+    for i, moved_to in enumerate((10, 11)):
+        spark.createDataFrame(files[i:i + 1], STAGING).write.parquet(str(tmp_path / "landing" / f"{i}.parquet"))
+        run_until_done(streams.stream_beneficiary_counts(spark, str(tmp_path / "landing/*/*.parquet"), star, out, str(tmp_path / "ck")))
+        got = dict(map(tuple, streams.stream_beneficiary_counts_result(spark, out).collect()))
+        assert got == before | {moved_to: before[moved_to] + 1}
+    assert streams.stream_beneficiary_dimension(spark, star, out).count() == star.beneficiaries.count() + 1
+
+
+def test_streams_without_a_batch_give_empty_results(spark, tmp_path):
+    for result, columns in ((streams.stream_daily_arrivals_result, 5), (streams.stream_monthly_totals_result, 4),
+                            (streams.stream_new_beneficiaries_result, 5), (streams.stream_payment_outliers_result, 6)):
+        rows = result(spark, str(tmp_path / "nothing"))
+        assert rows.count() == 0 and len(rows.columns) == columns
