@@ -68,13 +68,15 @@ def reply_links(rows: DataFrame) -> DataFrame:
     when = F.struct("sent_at", "message_id")
     first = (rows.where("message_id is not null and sent_at is not null").select(when.alias("source"), F.explode("said").alias("x"))
              .groupBy("x.key", "x.context").agg(F.min("source").alias("source")))
-    quoted = (rows.where("message_id is not null and sent_at is not null").select(when.alias("reply"), F.explode("quoted").alias("x"))
-              .select("reply", "x.*"))
+    # A message whose rows have several times answers from the earliest, so replies never run in a circle.
+    born = rows.groupBy("message_id").agg(F.min("sent_at").alias("sent_at")).where("sent_at is not null")
+    quoted = (rows.where("message_id is not null and sent_at is not null").select("message_id", F.explode("quoted").alias("x"))
+              .join(born, "message_id").select(when.alias("reply"), "x.*"))
     votes = (quoted.join(first, ["key", "context"]).where("source < reply")
              .groupBy("reply", "source").agg(F.max("context").alias("context"), F.sum("weight").alias("weight")))
     best = F.min(F.struct((-F.col("context")).alias("c"), (-F.col("weight")).alias("w"), "source"))
     return (votes.groupBy("reply").agg(best.alias("best"))
-            .groupBy("reply.message_id").agg(F.min("best.source.message_id").alias("parent_id")))
+            .select("reply.message_id", F.col("best.source.message_id").alias("parent_id")))
 
 
 def conversations(messages: DataFrame) -> DataFrame:

@@ -33,3 +33,10 @@ def test_long_chains_and_empty_tables(spark):
     rows = quotes.conversations(spark.createDataFrame(chain, "message_id string, sent_at long, text string")).collect()
     assert {(r["conversation_id"], r["position"] == int(r["message_id"])) for r in rows} == {("000", True)}
     assert quotes.conversations(spark.createDataFrame([], "message_id string, sent_at long, text string")).count() == 0
+
+
+def test_rows_of_one_message_do_not_answer_each_other_in_a_circle(spark):
+    """Made-up messages: the second row of message 1 quotes a reply to its first."""
+    rows = [("1", 1, "a plain question"), ("2", 2, "> a plain question\na short answer"), ("1", 3, "> a short answer\nthanks")]
+    found = quotes.conversations(spark.createDataFrame(rows, "message_id string, sent_at long, text string")).collect()
+    assert sorted((r["message_id"], r["conversation_id"], r["position"]) for r in found) == [("1", "1", 0), ("1", "1", 0), ("2", "1", 1)]
