@@ -88,13 +88,16 @@ def conversations(messages: DataFrame) -> DataFrame:
     rows = stored(parsed(messages), "parsed")
     links = stored(reply_links(rows), "replies")
     # Each round follows the pointers twice as far, so rounds grow with the logarithm of the longest chain.
-    above = links.select("message_id", F.col("parent_id").alias("ancestor"), F.lit(1).alias("position"),
-                         F.lit(True).alias("moved"))
-    while not above.where("moved").isEmpty():
-        far = above.select(F.col("message_id").alias("ancestor"), F.col("ancestor").alias("far"), F.col("position").alias("more"))
-        above = stored(above.join(far, "ancestor", "left").select(
+    # Messages whose first ancestor is known are done and only looked up from then on.
+    moving = links.select("message_id", F.col("parent_id").alias("ancestor"), F.lit(1).alias("position"), F.lit(False).alias("done"))
+    above = moving.where("done")
+    while not moving.isEmpty():
+        far = above.union(moving).toDF("ancestor", "far", "more", "far_done")
+        moved = stored(moving.join(far, "ancestor", "left").select(
             "message_id", F.coalesce("far", "ancestor").alias("ancestor"),
-            (F.col("position") + F.coalesce("more", F.lit(0))).alias("position"), F.col("far").isNotNull().alias("moved")), "roots")
+            (F.col("position") + F.coalesce("more", F.lit(0))).alias("position"),
+            F.coalesce("far_done", F.lit(True)).alias("done")), "roots")
+        above, moving = above.union(moved.where("done")), moved.where("not done")
     return (rows.select("message_id", "text").join(above, "message_id", "left").join(links, "message_id", "left")
             .select(F.coalesce("ancestor", "message_id").alias("conversation_id"),
                     F.coalesce("position", F.lit(0)).alias("position"), "message_id", "parent_id", "text"))
