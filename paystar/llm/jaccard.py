@@ -162,8 +162,8 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     rows = sketches.select("doc_id", "text_key", "class_key")
     classes = stored(
         sketches.where("class_key is not null").groupBy("class_key")
-        .agg(F.count("*").alias("copies"), F.min("text_key").alias("text_key"), F.max("n_bytes").alias("n_bytes"),
-             F.min("doc_id").alias("first_id")), "classes")
+        .agg(F.count("*").alias("copies"), F.min(F.struct("text_key", "doc_id")).alias("member"),
+             F.max("n_bytes").alias("n_bytes"), F.min("doc_id").alias("first_id")), "classes")
     bands = sketches.select("class_key", F.explode("bands").alias("band")).distinct()
     shared = bands.groupBy("band").count().where("count > 1")
     clusters = connected_components(bands.join(shared, "band", "left_semi"), "class_key", "band")
@@ -173,10 +173,9 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         F.ceil(F.count("*") / BLOCK_ROWS), F.ceil(F.sum("n_bytes") / BLOCK_BYTES)).alias("blocks"))
     members = stored(members.join(blocks, "component")
                      .withColumn("block", F.expr("pmod(xxhash64(class_key), blocks)")), "members")
-    # One text for each class: those of its copies drop out here or, where rows repeat, in the comparison.
+    # One text for each class, that of its member: its copies drop out here or, where rows repeat, in the comparison.
     texts = docs.select("doc_id", "text").withColumn("text_key", F.xxhash64(F.coalesce("text", F.lit(""))))
-    wanted = members.select("text_key", F.col("first_id").alias("doc_id"), "class_key", "copies", "component", "block",
-                            "blocks")
+    wanted = members.select("member.text_key", "member.doc_id", "class_key", "copies", "component", "block", "blocks")
     near = (texts.join(bounded_broadcast(wanted), (texts.text_key == wanted.text_key)
                        & texts.doc_id.eqNullSafe(wanted.doc_id)).select("component", "block", "blocks", "class_key",
                                                                         "copies", "text"))

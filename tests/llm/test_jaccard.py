@@ -54,3 +54,12 @@ def test_one_row_of_each_group_stays(spark):
     sets = [s for s in (shingles(r["text"]) for r in kept.collect()) if s]
     assert all(len(a & b) < 0.8 * len(a | b) for a, b in combinations(sets, 2)) and len(sets) >= 25
     assert jaccard.one_of_each(documents(spark, [])).count() == 0
+
+
+def test_copies_of_other_spelling_keep_their_near_duplicate(spark):
+    base = words(120, 1)
+    texts = [" ".join([*base[:i], base[i].upper(), *base[i + 1:]]) for i in range(8)] + [" ".join([*base[:-1], "edited"])]
+    docs = documents(spark, texts)
+    rows = jaccard.similar_documents(docs).collect()
+    assert sorted((r["doc_id"], r["group_id"], r["links"]) for r in rows) == [(i, 0, 8) for i in range(9)]
+    assert [r["doc_id"] for r in jaccard.one_of_each(docs).collect()] == [0]
