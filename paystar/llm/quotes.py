@@ -3,9 +3,16 @@
 A quoted line starts with one ``>`` per level.  What a message quotes at the first
 level was said by the message it answers, and what it quotes at the second
 level was quoted there.  Passages (runs of lines of one level, ended by a blank
-line) are normalised and hashed, and each hash leads to the message that said it
-first.  A match that agrees on the next level too weighs more than any other;
-then the longer passages decide, then the earlier message.
+line) are normalised and hashed, and every earlier message that said one of them
+can be the one answered.  A match that agrees on the next level too weighs more
+than any other; then the length of all shared passages decides, then whether the
+quote is all that was said, then the earlier message.
+
+Greetings and signatures are said by many messages, so pairs over them would
+grow with the square of their number.  Messages that said the same passages are
+equal but for their time, and the first of them stands for all.  Passages that
+are still common then find no pairs by themselves: the messages are reduced to
+their common passages, which makes many of them equal again, and matched anew.
 
 The result is one row per message: its conversation, the message it answers,
 its place in the chain of replies, and its text without quotes.
@@ -23,6 +30,8 @@ from pyspark.sql import functions as F
 from paystar.session import stored
 
 _MARKS = r"^\s*((?:>\s?)+)"
+# A passage in more sets of passages than this is common; the limit grows by this factor with each reduction.
+COMMON, COMMON_GROWTH = 16, 4
 
 
 def _level(line: Column) -> Column:
@@ -42,14 +51,22 @@ def _passages(text: str) -> Column:
     """(hash, length) of each passage of a text."""
     whole = F.transform(F.split(text, r"\n\s*\n"), _normal)
     return F.transform(F.filter(whole, lambda x: x != ""),
-                       lambda x: F.struct(F.xxhash64(x).alias("key"), F.length(x).alias("weight"), F.lit(0).alias("context")))
+                       lambda x: F.struct(F.xxhash64(x).alias("key"), F.length(x).alias("weight"), F.lit(0).alias("context"),
+                                          F.lit(0).alias("whole")))
 
 
 def _in_context(text: str, below: str) -> Column:
     """One (hash, length) for a whole level together with the level that it quotes."""
     return F.when(_normal(F.col(below)) != "", F.array(F.struct(
         F.xxhash64(_normal(F.col(text)), _normal(F.col(below))).alias("key"), F.length(text).alias("weight"),
-        F.lit(1).alias("context")))).otherwise(F.array())
+        F.lit(1).alias("context"), F.lit(0).alias("whole")))).otherwise(F.array())
+
+
+def _whole(text: str) -> Column:
+    """One hash for a whole level, which only decides between messages that said the same passages."""
+    return F.when(_normal(F.col(text)) != "", F.array(F.struct(
+        F.xxhash64(_normal(F.col(text)), F.lit(0)).alias("key"), F.lit(0).alias("weight"),
+        F.lit(0).alias("context"), F.lit(1).alias("whole")))).otherwise(F.array())
 
 
 def parsed(messages: DataFrame) -> DataFrame:
@@ -59,23 +76,51 @@ def parsed(messages: DataFrame) -> DataFrame:
     levels = (messages.select("message_id", "sent_at", lines.alias("lines"))
               .select("message_id", "sent_at", *(_joined("lines", n).alias(f"level_{n}") for n in range(3))))
     return levels.select("message_id", "sent_at", F.trim(F.regexp_replace("level_0", r"\n{3,}", "\n\n"), F.lit(" \n")).alias("text"),
-                         F.concat(_passages("level_0"), _in_context("level_0", "level_1")).alias("said"),
-                         F.concat(_passages("level_1"), _in_context("level_1", "level_2")).alias("quoted"))
+                         F.concat(_passages("level_0"), _whole("level_0"), _in_context("level_0", "level_1")).alias("said"),
+                         F.concat(_passages("level_1"), _whole("level_1"), _in_context("level_1", "level_2")).alias("quoted"))
+
+
+def _shared(quoted: DataFrame, said: DataFrame) -> DataFrame:
+    """reply, source, context, weight and whole of what each reply shares with earlier messages.
+
+    ``quoted`` holds reply, key, context, weight and whole, ``said`` source and
+    key.  The best source of every reply is among the rows with all that they share.
+    """
+    def votes(found: DataFrame) -> DataFrame:
+        return found.select("reply", "source", "context", "weight", "whole")
+
+    limit, out = COMMON, None
+    while True:
+        sets = stored(said.groupBy("source").agg(F.sort_array(F.collect_set("key")).alias("keys"))
+                      .groupBy("keys").agg(F.min("source").alias("source")), "said")
+        said = sets.select("source", F.explode("keys").alias("key"))
+        common = stored(said.groupBy("key").count().where(F.col("count") > limit).select("key"), "common")
+        last = common.isEmpty()
+        found = votes(quoted.join(said if last else said.join(common, "key", "left_anti"), "key").where("source < reply"))
+        if not last:
+            # Pairs found by a rare passage share common ones too.
+            said, quoted = said.join(common, "key", "left_semi"), stored(quoted.join(common, "key", "left_semi"), "quoted")
+            pairs = found.select("reply", "source").distinct()
+            found = found.union(votes(pairs.join(said, "source").join(quoted, ["reply", "key"])))
+        found = found.groupBy("reply", "source").agg(*(f(c).alias(c) for f, c in (
+            (F.max, "context"), (F.sum, "weight"), (F.max, "whole"))))
+        out = found if out is None else out.union(found)
+        if last:
+            return out
+        limit *= COMMON_GROWTH
 
 
 def reply_links(rows: DataFrame) -> DataFrame:
     """(message_id, parent_id) for the parsed messages that answer a known one."""
     when = F.struct("sent_at", "message_id")
-    first = (rows.where("message_id is not null and sent_at is not null").select(when.alias("source"), F.explode("said").alias("x"))
-             .groupBy("x.key", "x.context").agg(F.min("source").alias("source")))
+    dated = rows.where("message_id is not null and sent_at is not null")
+    said = dated.select(when.alias("source"), F.explode("said.key").alias("key"))
     # A message whose rows have several times answers from the earliest, so replies never run in a circle.
     born = rows.groupBy("message_id").agg(F.min("sent_at").alias("sent_at")).where("sent_at is not null")
-    quoted = (rows.where("message_id is not null and sent_at is not null").select("message_id", F.explode("quoted").alias("x"))
+    quoted = (dated.select("message_id", F.explode("quoted").alias("x"))
               .join(born, "message_id").select(when.alias("reply"), "x.*"))
-    votes = (quoted.join(first, ["key", "context"]).where("source < reply")
-             .groupBy("reply", "source").agg(F.max("context").alias("context"), F.sum("weight").alias("weight")))
-    best = F.min(F.struct((-F.col("context")).alias("c"), (-F.col("weight")).alias("w"), "source"))
-    return (votes.groupBy("reply").agg(best.alias("best"))
+    best = F.min(F.struct((-F.col("context")).alias("c"), (-F.col("weight")).alias("w"), (-F.col("whole")).alias("a"), "source"))
+    return (_shared(quoted, said).groupBy("reply").agg(best.alias("best"))
             .select("reply.message_id", F.col("best.source.message_id").alias("parent_id")))
 
 

@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+import random
+
+import pytest
+
 from paystar.llm import quotes
 
+SCHEMA = "message_id string, sent_at long, text string"
+
 MESSAGES = [
     ("a", 1, "Shall we meet on Monday?\n\nOr is Tuesday better?"),
     ("b", 2, "> Shall we meet on  monday?\n\nMonday is fine."),
@@ -40,3 +46,28 @@ def test_rows_of_one_message_do_not_answer_each_other_in_a_circle(spark):
     rows = [("1", 1, "a plain question"), ("2", 2, "> a plain question\na short answer"), ("1", 3, "> a short answer\nthanks")]
     found = quotes.conversations(spark.createDataFrame(rows, "message_id string, sent_at long, text string")).collect()
     assert sorted((r["message_id"], r["conversation_id"], r["position"]) for r in found) == [("1", "1", 0), ("1", "1", 0), ("2", "1", 1)]
+
+
+def test_all_quoted_passages_count_for_each_speaker(spark):
+    """Made-up messages: an older one shares the long greeting with the one that is answered."""
+    rows = [("x", 1, "Good morning everybody\n\nLunch?"), ("y", 2, "Good morning everybody\n\nTea?"),
+            ("r", 3, "> Good morning everybody\n>\n> Tea?\nYes"), ("s", 4, "Good morning everybody"),
+            ("t", 5, "> Good morning everybody\nHello")]
+    found = quotes.conversations(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r["message_id"]: r["parent_id"] for r in found} == {"x": None, "y": None, "r": "y", "s": None, "t": "s"}
+
+
+@pytest.mark.parametrize("common", [16, 1])
+def test_best_of_all_earlier_speakers_is_answered(spark, monkeypatch, common):
+    """Made-up messages of few different passages, against every pair."""
+    monkeypatch.setattr(quotes, "COMMON", common)
+    draw, rows, expected = random.Random(5), [], {}
+    for i in range(120):
+        own, quoted = (draw.sample(range(1, 9), draw.randint(1, 4)) for _ in range(2))
+        shares = [(sum(p for p in quoted if p in said), said == quoted, -j) for j, (said, _) in enumerate(rows) if {*said} & {*quoted}]
+        expected[f"{i:03d}"] = f"{-max(shares)[2]:03d}" if shares else None
+        rows.append((own, quoted))
+    texts = [(f"{i:03d}", i, "\n>\n".join("> " + "q" * p for p in quoted) + "\n" + "\n\n".join("q" * p for p in own))
+             for i, (own, quoted) in enumerate(rows)]
+    found = quotes.conversations(spark.createDataFrame(texts, SCHEMA)).collect()
+    assert {r["message_id"]: r["parent_id"] for r in found} == expected
