@@ -71,3 +71,14 @@ def test_best_of_all_earlier_speakers_is_answered(spark, monkeypatch, common):
              for i, (own, quoted) in enumerate(rows)]
     found = quotes.conversations(spark.createDataFrame(texts, SCHEMA)).collect()
     assert {r["message_id"]: r["parent_id"] for r in found} == expected
+
+
+def test_deeper_quotes_bridge_missing_messages(spark):
+    """Made-up messages: those that r, s and t answer are missing from the table."""
+    rows = [("a", 1, "Where is the key?"), ("b", 2, "> Where is the key?\nUnder the mat."),
+            ("r", 3, ">>> Where is the key?\n>> Under the mat.\n> Which mat?\nThe red one."),
+            ("s", 4, ">>>> Where is the key?\n>>> Lost\n>> Lost as well\n> Lost too\nFound it."),
+            ("t", 5, ">> Where is the key?\nNo idea.")]
+    found = quotes.conversations(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r["message_id"]: (r["parent_id"], r["conversation_id"]) for r in found} == {
+        "a": (None, "a"), "b": ("a", "a"), "r": ("b", "a"), "s": ("a", "a"), "t": ("a", "a")}
