@@ -6,10 +6,12 @@ its production parameters and returns one row per document, pair or message.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paystar.llm import exact, jaccard, mixing, quality, repeats, sharding, tiling, toxicity
+from paystar.llm import codes, exact, jaccard, mixing, pieces, quality, repeats, resampling, sharding, tiling, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -81,3 +83,28 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.col("n_bytes").cast("long").alias("n_bytes"),
         F.aggregate("spans", F.lit(0).cast("long"), lambda n, x: n + x["end"] - x["start"]).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def target_ranks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents ranked by likeness to the benchmark's texts; the best quarter, with some noise, is drawn."""
+    return resampling.ranked(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as four bytes, with what the compression loses per vector and per label."""
+    rows = codes.whole_vectors(_table(spark, folder, "embeddings"))
+    books = codes.train(rows)
+    return codes.with_label_errors(codes.encoded(rows, books)).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(books.digest()).alias("codebooks_sha256"))
+
+
+def document_pieces(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
+    """Every document as SentencePiece ids and back, with the bytes of it that the pieces span.
+
+    ``model`` is the path of a model file; by default one in the folder that TOKENIZER_DIR names.
+    """
+    model = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return pieces.encoded(_table(spark, folder, "documents"), pieces.read_model(model)).select(
+        "doc_id", F.expr("octet_length(ids) div 4").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"),
+        F.coalesce(F.array_max("ends"), F.lit(0).cast("long")).alias("spanned_bytes"))

@@ -91,6 +91,19 @@ def text_slices(texts: pa.Array, lower: bool = True) -> Iterator[tuple[int, int,
         row = end
 
 
+def word_spans(raw: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last byte of every word of a slice; no word reaches over two rows."""
+    inside = _WORD_BYTES[raw]
+    full = at[:-1] < at[1:]
+    first, last = at[:-1][full], at[1:][full] - 1
+    starts, ends = inside.copy(), inside.copy()
+    starts[1:] &= ~inside[:-1]
+    starts[first] = inside[first]
+    ends[:-1] &= ~inside[1:]
+    ends[last] = inside[last]
+    return np.flatnonzero(starts), np.flatnonzero(ends)
+
+
 def word_hashes(raw: np.ndarray, at: np.ndarray, lead: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """Hash every word of a slice; returns the hashes and each row's offsets in them.
 
@@ -100,15 +113,7 @@ def word_hashes(raw: np.ndarray, at: np.ndarray, lead: int = 0) -> tuple[np.ndar
     n = len(raw)
     if not n:
         return np.zeros(0, np.uint64), np.zeros(len(at), np.int64)
-    inside = _WORD_BYTES[raw]
-    first = at[:-1][at[:-1] < at[1:]]
-    starts, ends = inside.copy(), inside.copy()
-    starts[1:] &= ~inside[:-1]
-    starts[first] = inside[first]
-    ends[:-1] &= ~inside[1:]
-    last = at[1:][at[:-1] < at[1:]] - 1
-    ends[last] = inside[last]
-    s, e = np.flatnonzero(starts), np.flatnonzero(ends)
+    s, e = word_spans(raw, at)
     if lead:
         e = np.minimum(e, s + lead - 1)
     up, down = _POWERS.upto(n)
