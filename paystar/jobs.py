@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystar.functions.dates import in_year
-from paystar.operators import counters, integrity, load
+from paystar.operators import counters, integrity, load, warehouse
 from paystar.plans import anomaly, distribution, forecast, monthly, people, quality, reports, rollups
 from paystar.plans import staging as staging_plans
 from paystar.schema import Star, read_staging, read_star, read_table, table_path
 from paystar.sources import flatfiles
-from paystar.session import new_work_dir
+from paystar.session import new_work_dir, stored
 from paystar.streaming import jobs as streams
 from paystar.streaming.common import run_until_done
 
@@ -133,6 +133,13 @@ def load_star(spark: SparkSession, tables: str) -> DataFrame:
     return result
 
 
+def load_new_files(spark: SparkSession, tables: str) -> DataFrame:
+    """Start a warehouse with the star and load every landed file into it, in order of arrival."""
+    root = new_work_dir(spark, "warehouse")
+    warehouse.open_warehouse(spark, root, _star(spark, tables))
+    return warehouse.load_new_files(spark, _staging(spark, tables), root)
+
+
 # ---------------------------------------------------------------- integrity
 
 def check_primary_keys(spark: SparkSession, tables: str) -> DataFrame:
@@ -155,7 +162,7 @@ def apply_removal_requests(spark: SparkSession, tables: str) -> DataFrame:
     """Judge the removal requests and write both dimensions without the removed keys."""
     star = _star(spark, tables)
     decisions, after = integrity.apply_removal_requests(read_table(spark, tables, "removal_requests"), star)
-    decisions = decisions.checkpoint(eager=True)
+    decisions = stored(decisions, "decisions")
     out = new_work_dir(spark, "removals")
     after.beneficiaries.write.parquet(table_path(out, "beneficiaries"))
     after.municipalities.write.parquet(table_path(out, "municipalities"))
@@ -188,13 +195,13 @@ def beneficiary_counts_full(spark: SparkSession, tables: str) -> DataFrame:
 
 def apply_count_delta(spark: SparkSession, tables: str) -> DataFrame:
     star = _star(spark, tables)
-    full = counters.beneficiary_counts_full(star).checkpoint(eager=True)
+    full = stored(counters.beneficiary_counts_full(star), "counts")
     return counters.apply_count_delta(full, _staging(spark, tables), star)
 
 
 def median_from_counts(spark: SparkSession, tables: str, exclude_states=("DF",)) -> DataFrame:
     star = _star(spark, tables)
-    full = counters.beneficiary_counts_full(star).checkpoint(eager=True)
+    full = stored(counters.beneficiary_counts_full(star), "counts")
     return counters.median_from_counts(full, star.municipalities, exclude_states)
 
 
@@ -202,8 +209,8 @@ def counter_drift(spark: SparkSession, tables: str) -> DataFrame:
     """Maintained counter after the batch against a rebuild over the loaded star."""
     star = _star(spark, tables)
     staging = _staging(spark, tables)
-    full = counters.beneficiary_counts_full(star).checkpoint(eager=True)
-    maintained = counters.apply_count_delta(full, staging, star).checkpoint(eager=True)
+    full = stored(counters.beneficiary_counts_full(star), "counts")
+    maintained = stored(counters.apply_count_delta(full, staging, star), "counts")
     _, after = load.load_star(spark, staging, star, new_work_dir(spark, "drift_load"))
     rebuilt = counters.beneficiary_counts_full(after)
     return counters.counter_drift(maintained, rebuilt)

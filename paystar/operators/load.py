@@ -9,14 +9,16 @@ every kept raw row becomes a payment, repeated rows included.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paystar.functions.raw import cast_code, cast_id, has_id, typed_payment_columns
+from paystar.functions.raw import cast_code, cast_id, code_ok, has_id, raw_field_errors, typed_payment_columns
 from paystar.operators.joins import bounded_broadcast
-from paystar.schema import BENEFICIARIES, MUNICIPALITIES, STAR_TABLES, Star, table_path
-from paystar.session import checkpoint_root, stored
+from paystar.schema import BENEFICIARIES, MUNICIPALITIES, PAYMENTS, RAW_FIELDS, STAR_TABLES, Star, table_path
+from paystar.session import stored, work_folder
 
 
 class LoadError(RuntimeError):
@@ -76,26 +78,57 @@ def build_payments(staging: DataFrame) -> DataFrame:
     return kept_rows(staging).select(*typed_payment_columns(strict=True))
 
 
+def typed_lines(staging: DataFrame) -> DataFrame:
+    """Every raw row with its values typed once; text columns stay as they are.
+
+    ``kept`` marks the rows that become payments and ``broken`` those whose values
+    would make the load fail.  Of rows that are not kept only the municipality counts.
+    """
+    kept = has_id("beneficiary_id")
+    any_error = reduce(Column.__or__, (bad for _, bad in raw_field_errors()))
+    bad_place = F.col("municipality_id").isNotNull() & ~F.coalesce(code_ok("municipality_id"), F.lit(False))
+    typed = dict(zip(PAYMENTS.fieldNames()[1:], typed_payment_columns(strict=False)))
+    return staging.select(
+        *[c for c in staging.columns if c not in typed], kept.alias("kept"),
+        F.when(kept, any_error).otherwise(bad_place).alias("broken"),
+        *[(F.when(kept, c) if name == "beneficiary_id" else c).alias(name) for name, c in typed.items()])
+
+
+def unseen_municipalities(lines: DataFrame, municipalities: DataFrame, earliest: Sequence[str] = ()) -> DataFrame:
+    """One row per code of ``typed_lines`` absent from the dimension.
+
+    The row that comes first by the columns ``earliest``, then by (name, state), wins.
+    """
+    unseen = lines.where("municipality_id is not null").join(
+        bounded_broadcast(municipalities.select("municipality_id")), "municipality_id", "left_anti")
+    chosen = unseen.groupBy("municipality_id").agg(F.min(F.struct(*earliest, "municipality_name", "state")).alias("v"))
+    return chosen.select("municipality_id", "v.municipality_name", "v.state", *(f"v.{c}" for c in earliest))
+
+
+def unseen_beneficiaries(lines: DataFrame, beneficiaries: DataFrame, earliest: Sequence[str] = ()) -> DataFrame:
+    """One row per person of the kept ``typed_lines`` absent from the dimension; the smallest name, then tax id, wins."""
+    chosen = lines.where("kept").groupBy("beneficiary_id").agg(F.min(F.struct(
+        *earliest, "beneficiary_name", F.col("tax_id").isNull().alias("no_tax"), "tax_id")).alias("v"))
+    return (chosen.join(beneficiaries.select("beneficiary_id"), "beneficiary_id", "left_anti")
+            .select("beneficiary_id", "v.beneficiary_name", "v.tax_id", *(f"v.{c}" for c in earliest)))
+
+
 def assign_payment_ids(rows: DataFrame, start_after: int, rows_per_bucket: int = 1_000_000) -> DataFrame:
     """Add a unique ``payment_id`` above ``start_after`` to every row.
 
-    Identical rows are first collapsed with a count, so repeated rows cannot
-    pile into one task.  Distinct rows are hashed into buckets sized from the
-    row count, numbered inside their bucket in column order, and shifted by
-    the running total of the bucket sizes; each distinct row then expands to
-    its copies with consecutive ids.  The ids depend only on the rows, never
-    on how the input is partitioned.
+    Rows are hashed into buckets sized from the row count.  In its bucket, identical
+    rows are collapsed with a count, so repeated rows cannot pile into one task, and
+    numbered in column order; the total of the buckets before it is added, and each
+    distinct row expands to its copies with consecutive ids.  The ids depend only on
+    the rows, never on how the input is partitioned.  The rows are read three times.
     """
     cols = rows.columns
-    checkpoint_root(rows.sparkSession)
-    # Used three times below (count, numbering, bucket sizes): computed once.
-    distinct = rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies")).checkpoint(eager=True)
-    n = distinct.count()
-    buckets = max(1, math.ceil(n / rows_per_bucket))
-    tagged = distinct.withColumn("_bucket", F.pmod(F.xxhash64(*cols), F.lit(buckets)))
+    buckets = max(1, math.ceil(rows.count() / rows_per_bucket))
+    bucket = F.pmod(F.xxhash64(*cols), F.lit(buckets)).alias("_bucket")
+    distinct = rows.groupBy(*cols, bucket).agg(F.count(F.lit(1)).alias("_copies"))
     within = Window.partitionBy("_bucket").orderBy(*cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    numbered = tagged.withColumn("_end", F.sum("_copies").over(within))
-    sizes = tagged.groupBy("_bucket").agg(F.sum("_copies").alias("_size"))
+    numbered = distinct.withColumn("_end", F.sum("_copies").over(within))
+    sizes = rows.groupBy(bucket).agg(F.count(F.lit(1)).alias("_size"))
     earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_bucket", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
     placed = numbered.join(bounded_broadcast(offsets), "_bucket")
@@ -130,31 +163,43 @@ def load_star(spark: SparkSession, staging: DataFrame, star: Star, out_root: str
     fails.  Returns the per-table counts and the star after the load.
 
     ``staging`` holds the nine raw text fields, as ``read_payment_files`` returns them.
+    They are read and typed once, into a table that goes when the load is done.
     """
-    from paystar.operators.integrity import check_required_columns, find_orphan_payments, unparseable_staging_rows
-
-    if "line_no" not in staging.columns:
-        staging = staging.withColumn("line_no", F.lit(None).cast("bigint"))
-    if not unparseable_staging_rows(staging).isEmpty():
-        raise LoadError("the batch holds values that do not parse; see unparseable_staging_rows")
-    # Stored before anything is appended: the tables they are compared with may be the ones that grow.
-    added = Star(municipalities=stored(new_municipalities(staging, star.municipalities), "new-municipalities"),
-                 beneficiaries=stored(new_beneficiaries(staging, star.beneficiaries), "new-beneficiaries"),
-                 payments=stored(assign_payment_ids(build_payments(staging), max_payment_id(star.payments)), "new-payments"))
-    after = Star(**{n: star.table(n).select(*added.table(n).columns).unionByName(added.table(n)) for n in STAR_TABLES})
+    with work_folder(spark, "load") as folder:
+        lines = stored(typed_lines(staging.select(*RAW_FIELDS)), "lines", folder)
+        if not lines.where("broken").isEmpty():
+            raise LoadError("the batch holds values that do not parse; see unparseable_staging_rows")
+        payments = lines.where("kept").select(*PAYMENTS.fieldNames()[1:])
+        # Stored before anything is appended: the tables they are compared with may be the ones that grow.
+        added = Star(municipalities=stored(unseen_municipalities(lines, star.municipalities), "municipalities", folder),
+                     beneficiaries=stored(unseen_beneficiaries(lines, star.beneficiaries), "beneficiaries", folder),
+                     payments=payments.withColumn("payment_id", F.lit(0).cast("bigint")))
+        check_batch(added, star)
+        counts = [(n, star.table(n).count(), added.table(n).count()) for n in ("municipalities", "beneficiaries", "payments")]
+        numbered = assign_payment_ids(payments, max_payment_id(star.payments))
+        for name in ("municipalities", "beneficiaries"):
+            added.table(name).write.mode("append" if grow else "errorifexists").parquet(table_path(out_root, name))
+        append_payments(numbered, table_path(out_root, "payments"))
+    result = spark.createDataFrame([(n, before, new, before + new) for n, before, new in counts],
+                                   "table_name string, rows_before bigint, rows_added bigint, rows_after bigint")
+    schemas = {"municipalities": MUNICIPALITIES, "beneficiaries": BENEFICIARIES, "payments": PAYMENTS}
+    stored_star = {n: spark.read.schema(schemas[n]).parquet(table_path(out_root, n)).select(*schemas[n].fieldNames())
+                   for n in STAR_TABLES}
+    if not grow:
+        stored_star = {n: star.table(n).select(*df.columns).unionByName(df) for n, df in stored_star.items()}
+    return result, Star(**stored_star)
+
+
+def check_batch(added: Star, star: Star) -> None:
+    """Fail unless the new rows keep the required columns and lengths, and every payment finds both dimension rows."""
+    from paystar.operators.integrity import check_required_columns, find_orphan_payments
+
     if not check_required_columns(added).where("violations > 0").isEmpty():
         raise LoadError("incoming rows break required-column or length rules")
-    if not find_orphan_payments(after.replace(payments=added.payments)).isEmpty():
+    known = {n: star.table(n).select(key).unionByName(added.table(n).select(key))
+             for n, key in (("municipalities", "municipality_id"), ("beneficiaries", "beneficiary_id"))}
+    if not find_orphan_payments(Star(payments=added.payments, **known)).isEmpty():
         raise LoadError("incoming payments name a missing dimension row")
-    counts = [(n, star.table(n).count(), added.table(n).count()) for n in ("municipalities", "beneficiaries", "payments")]
-    for name in ("municipalities", "beneficiaries"):
-        added.table(name).write.mode("append" if grow else "errorifexists").parquet(table_path(out_root, name))
-    append_payments(added.payments, table_path(out_root, "payments"))
-    result = spark.createDataFrame([(n, before, new, before + new) for n, before, new in counts],
-                                   "table_name string, rows_before bigint, rows_added bigint, rows_after bigint")
-    if grow:
-        after = Star(**{n: spark.read.parquet(table_path(out_root, n)).select(*added.table(n).columns) for n in STAR_TABLES})
-    return result, after
 
 
 # Reference statements for DuckDB over tables registered under their own names.

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -69,14 +71,26 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/paystar/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+@contextmanager
+def work_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A fresh shared folder for intermediate tables, deleted when the block ends."""
+    folder = new_work_dir(spark, label)
+    try:
+        yield folder
+    finally:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def stored(df: DataFrame, label: str, folder: str | None = None) -> DataFrame:
     """``df`` written as a table below the shared work folder and read back.
 
     Cuts the lineage in files every executor can reach, so a lost executor
     costs one task's work; later plans prune its columns and take its size
-    from the files instead of guessing from the inputs.
+    from the files instead of guessing from the inputs.  With ``folder``, one
+    of ``work_folder``, the table goes when that folder does.
     """
-    path = new_work_dir(df.sparkSession, label)
+    path = f"{folder}/{label}" if folder else new_work_dir(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -89,4 +103,4 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-__all__ = ["build_session", "checkpoint_root", "new_work_dir", "stored", "path_exists", "DEFAULT_CONF"]
+__all__ = ["build_session", "checkpoint_root", "new_work_dir", "work_folder", "stored", "path_exists", "DEFAULT_CONF"]
