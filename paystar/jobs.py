@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystar.functions.dates import in_year
-from paystar.operators import counters, integrity, load, warehouse
-from paystar.plans import anomaly, distribution, forecast, monthly, people, quality, reports, rollups
+from paystar.operators import corrections, counters, integrity, load, monthly_cycle, warehouse
+from paystar.operators import people as people_operators
+from paystar.plans import anomaly, distribution, exits, forecast, monthly, people, quality, reports, rollups, spend_change
 from paystar.plans import staging as staging_plans
 from paystar.schema import Star, read_staging, read_star, read_table, table_path
 from paystar.sources import flatfiles
@@ -140,6 +141,26 @@ def load_new_files(spark: SparkSession, tables: str) -> DataFrame:
     return warehouse.load_new_files(spark, _staging(spark, tables), root)
 
 
+def withdraw_file(spark: SparkSession, tables: str, source_file: str | None = None) -> DataFrame:
+    """Load all landed files into a warehouse, then take one (by default the first) back out."""
+    root, staging = new_work_dir(spark, "warehouse"), _staging(spark, tables)
+    warehouse.open_warehouse(spark, root, _star(spark, tables))
+    warehouse.load_new_files(spark, staging, root)
+    return warehouse.withdraw_file(spark, staging, root, source_file)
+
+
+def beneficiary_versions(spark: SparkSession, tables: str) -> DataFrame:
+    """Every version of each person's name and tax id, stored so that later deliveries can extend them."""
+    return people_operators.extend_versions(spark, new_work_dir(spark, "versions"), _staging(spark, tables),
+                                            _star(spark, tables).beneficiaries)
+
+
+def recover_skipped_payments(spark: SparkSession, tables: str) -> DataFrame:
+    """Find the person behind every raw line without a beneficiary id."""
+    return people_operators.recover_skipped_payments(spark, _staging(spark, tables), _star(spark, tables).beneficiaries,
+                                                     new_work_dir(spark, "recovery"))
+
+
 # ---------------------------------------------------------------- integrity
 
 def check_primary_keys(spark: SparkSession, tables: str) -> DataFrame:
@@ -183,6 +204,23 @@ def apply_municipality_recodes(spark: SparkSession, tables: str) -> DataFrame:
     return decisions
 
 
+def merge_duplicate_beneficiaries(spark: SparkSession, tables: str) -> DataFrame:
+    """Merge people registered twice into a new snapshot of the star."""
+    return people_operators.merge_duplicate_beneficiaries(spark, _star(spark, tables), new_work_dir(spark, "merged"))
+
+
+def enforce_star_constraints(spark: SparkSession, tables: str) -> DataFrame:
+    """Move the star into one that keeps every declared rule, and list what could not enter."""
+    return corrections.enforce_constraints(spark, _star(spark, tables), new_work_dir(spark, "constrained"))
+
+
+def apply_pending_corrections(spark: SparkSession, tables: str) -> DataFrame:
+    """Recodes, removals and merges in one run, and the keys of all rows that changed."""
+    return corrections.apply_pending_corrections(
+        spark, _star(spark, tables), read_table(spark, tables, "municipality_recodes"),
+        read_table(spark, tables, "removal_requests"), new_work_dir(spark, "corrected"))
+
+
 # ---------------------------------------------------------------- counter
 
 def beneficiary_counts_full(spark: SparkSession, tables: str) -> DataFrame:
@@ -216,6 +254,12 @@ def counter_drift(spark: SparkSession, tables: str) -> DataFrame:
     return counters.counter_drift(maintained, rebuilt)
 
 
+def monthly_counter_cycle(spark: SparkSession, tables: str, exclude_states=("DF",)) -> DataFrame:
+    """Load month after month, and report every state's median head count from the counter carried along."""
+    return monthly_cycle.run_months(spark, _staging(spark, tables), _star(spark, tables), new_work_dir(spark, "months"),
+                                    exclude_states)
+
+
 # ---------------------------------------------------------------- raw batch reports
 
 def staging_profile(spark: SparkSession, tables: str) -> DataFrame:
@@ -394,6 +438,10 @@ def unpaid_municipalities(spark: SparkSession, tables: str, year: int = 2024) ->
     return rollups.unpaid_municipalities(_star(spark, tables), year)
 
 
+def spend_change_drivers(spark: SparkSession, tables: str) -> DataFrame:
+    return spend_change.spend_change_drivers(_star(spark, tables))
+
+
 # ---------------------------------------------------------------- people registered twice
 
 def possible_duplicate_beneficiaries(spark: SparkSession, tables: str) -> DataFrame:
@@ -422,6 +470,15 @@ def forecast_backtest(spark: SparkSession, tables: str, horizon: int = 3) -> Dat
     return forecast.forecast_backtest(_star(spark, tables), horizon)
 
 
+def programme_exit_risk(spark: SparkSession, tables: str) -> DataFrame:
+    """Chance of leaving within three months, stored with its accuracy for the month whose outcome is known."""
+    root = new_work_dir(spark, "exit_risk")
+    exits.programme_exit_risk(_star(spark, tables).payments).write.parquet(f"{root}/risk")
+    risk = spark.read.parquet(f"{root}/risk")
+    exits.exit_accuracy(risk).write.parquet(f"{root}/accuracy")
+    return risk
+
+
 def payment_anomaly_scoring(spark: SparkSession, tables: str) -> DataFrame:
     return anomaly.payment_anomaly_scoring(_star(spark, tables))
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from paystar.functions.raw import cast_code, cast_id, code_ok, has_id, raw_field_errors, typed_payment_columns
 from paystar.operators.joins import bounded_broadcast
-from paystar.schema import BENEFICIARIES, MUNICIPALITIES, PAYMENTS, RAW_FIELDS, STAR_TABLES, Star, table_path
+from paystar.schema import BENEFICIARIES, MONEY_TOTAL, MUNICIPALITIES, PAYMENTS, RAW_FIELDS, STAR_TABLES, Star, table_path
 from paystar.session import stored, work_folder
 
 
@@ -190,6 +190,26 @@ def load_star(spark: SparkSession, staging: DataFrame, star: Star, out_root: str
     return result, Star(**stored_star)
 
 
+def build_star_from_files(spark: SparkSession, files: str, out_root: str) -> DataFrame:
+    """Load all text files below ``files`` into a new star below ``out_root``.
+
+    Returns what each municipality holds: payments, distinct people and total amount.
+    """
+    from paystar.sources.flatfiles import read_payment_files
+
+    schemas = {"municipalities": MUNICIPALITIES, "beneficiaries": BENEFICIARIES, "payments": PAYMENTS}
+    empty = Star(**{n: spark.createDataFrame([], schema) for n, schema in schemas.items()})
+    _, star = load_star(spark, read_payment_files(spark, files), empty, out_root)
+    # Distinct people in two steps: a large municipality's people are counted by many tasks.
+    people = star.payments.groupBy("municipality_id", "beneficiary_id").agg(F.count("*").alias("n"), F.sum("amount").alias("amount"))
+    totals = people.groupBy("municipality_id").agg(F.sum("n").alias("payments"), F.count("*").alias("beneficiaries"),
+                                                   F.sum("amount").cast(MONEY_TOTAL).alias("total_amount"))
+    return star.municipalities.join(totals, "municipality_id", "left").select(
+        "municipality_id", "municipality_name", "state",
+        *(F.coalesce(F.col(c), F.lit(0).cast(kind)).alias(c) for c, kind in
+          (("payments", "bigint"), ("beneficiaries", "bigint"), ("total_amount", MONEY_TOTAL))))
+
+
 def check_batch(added: Star, star: Star) -> None:
     """Fail unless the new rows keep the required columns and lengths, and every payment finds both dimension rows."""
     from paystar.operators.integrity import check_required_columns, find_orphan_payments

@@ -14,7 +14,8 @@ from paystar import jobs
 
 SQL_MODULES = ["paystar.plans.reports", "paystar.plans.monthly", "paystar.plans.people",
                "paystar.plans.distribution", "paystar.plans.rollups", "paystar.plans.staging",
-               "paystar.operators.load", "paystar.operators.warehouse", "paystar.operators.integrity", "paystar.operators.counters",
+               "paystar.operators.load", "paystar.operators.warehouse", "paystar.operators.people",
+               "paystar.operators.monthly_cycle", "paystar.operators.corrections", "paystar.plans.spend_change", "paystar.operators.integrity", "paystar.operators.counters",
                "paystar.streaming.jobs", "paystar.sources.flatfiles"]
 TABLES = ["payments", "municipalities", "beneficiaries", "payment_staging", "removal_requests",
           "municipality_recodes"]
