@@ -18,23 +18,21 @@ ids last); of rows that repeat even the id, one stays.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paystar.session import new_work_dir, stored
+from paystar.session import stored
 
 BUCKET_ENTRIES = 200_000
-# The directory never has more than 2 ** MOST_BITS slots; fuller buckets then spill to disk.
-MOST_BITS = 12
 # Rows of one text that can reach its owner at most.
 SALTS = 32
 
 
 def _better_first() -> Column:
-    return F.struct((-F.col("n_chars")).alias("shorter"), F.col("doc_id").isNull().alias("unnamed"), "doc_id")
+    return F.struct((-F.col("n_chars")).alias("shorter"), F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
 
 
-def directory(entries: dict[int, int], capacity: int = BUCKET_ENTRIES, most_bits: int = MOST_BITS) -> list[int]:
+def directory(entries: dict[int, int], capacity: int, most_bits: int) -> list[int]:
     """Bucket of each directory slot, given the entries under each key prefix of ``most_bits`` bits."""
     buckets, bits = {(0, 0): sum(entries.values())}, 0
     full = [(0, 0)] if buckets[0, 0] > capacity else []
@@ -58,39 +56,35 @@ def directory(entries: dict[int, int], capacity: int = BUCKET_ENTRIES, most_bits
 
 
 def digests(docs: DataFrame) -> DataFrame:
-    """doc_id, n_chars, digest and the key prefix of every row."""
+    """doc_id, n_chars, digest and a number of its own for every row, written to the work folder."""
     text = F.coalesce("text", F.lit(""))
     squeezed = F.translate(text, " \t\n\x0b\x0c\r", "")
-    return (docs.select("doc_id", F.char_length(text).alias("n_chars"), F.sha2(squeezed, 256).alias("digest"))
-            .withColumns({"prefix": F.conv(F.substring("digest", 1, MOST_BITS // 4), 16, 10).cast("int"),
-                          "digest": F.unhex("digest")}))
+    return stored(docs.select("doc_id", F.char_length(text).alias("n_chars"), F.unhex(F.sha2(squeezed, 256)).alias("digest"),
+                              F.monotonically_increasing_id().alias("row")), "digests")
 
 
 def build_index(rows: DataFrame, capacity: int = BUCKET_ENTRIES) -> DataFrame:
     """The index over the rows of ``digests``: bucket, digest, best and group_size of every text.
 
-    The index is written bucket by bucket to the shared work folder.
+    The index is written to the shared work folder, each bucket by the task that owns it.
     """
-    spark = rows.sparkSession
-    combined = stored(rows.groupBy("prefix", "digest", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).alias("salt"))
+    combined = stored(rows.groupBy("digest", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).alias("salt"))
                       .agg(F.min(_better_first()).alias("best"), F.count("*").alias("group_size")).drop("salt"), "combined")
-    counts = combined.groupBy("prefix").count().collect()  # at most 2 ** MOST_BITS rows
-    slots = directory({r["prefix"]: r["count"] for r in counts}, capacity)
-    slot = F.shiftright("prefix", MOST_BITS - (len(slots) - 1).bit_length())
-    bucket = F.element_at(F.lit(slots), slot + 1)
+    # Key bits to count entries by: enough to split every bucket below its capacity, and some for uneven ones.
+    bits = (combined.count() // capacity).bit_length() + 3
+    prefix = F.shiftright(F.conv(F.hex(F.substring("digest", 1, 4)), 16, 10).cast("long"), 32 - bits).cast("int")
+    counts = combined.groupBy(prefix.alias("prefix")).count().collect()  # some rows for each bucket
+    slots = directory({r["prefix"]: r["count"] for r in counts}, capacity, bits)
+    slot = F.shiftright(prefix, bits - (len(slots) - 1).bit_length())
     # Owners hold whole buckets, so the grouping below needs no further shuffle.
-    owned = combined.withColumn("bucket", bucket).repartition(max(slots) + 1, "bucket")
-    index = owned.groupBy("bucket", "digest").agg(F.min("best").alias("best"), F.sum("group_size").alias("group_size"))
-    path = new_work_dir(spark, "index")
-    index.write.partitionBy("bucket").parquet(path)
-    return spark.read.schema(index.schema).parquet(path)
+    owned = combined.withColumn("bucket", F.element_at(F.lit(slots), slot + 1)).repartition(max(slots) + 1, "bucket")
+    return stored(owned.groupBy("bucket", "digest").agg(F.min("best").alias("best"), F.sum("group_size").alias("group_size")), "index")
 
 
 def equal_texts(docs: DataFrame, capacity: int = BUCKET_ENTRIES) -> DataFrame:
     """doc_id, keep_id, group_size, kept and digest of every row of ``docs``."""
-    rows = stored(digests(docs), "digests")
+    rows = digests(docs)
+    # Nothing after this join needs a text's rows in one place, so Spark may split those of a frequent text.
     found = rows.join(build_index(rows, capacity).drop("bucket"), "digest")
-    best = _better_first() == F.col("best")
-    repeats = Window.partitionBy("digest", "doc_id", "n_chars").orderBy("digest")
     return found.select("doc_id", F.col("best.doc_id").alias("keep_id"), "group_size",
-                        (best & (F.row_number().over(repeats) == 1)).alias("kept"), "digest")
+                        (F.col("best.row") == F.col("row")).alias("kept"), "digest")

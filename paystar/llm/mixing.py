@@ -143,9 +143,7 @@ def mixing_plan(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: floa
     sizes = stored(docs.select("doc_id", "source", "text").withColumns(_keys(docs)).drop("text"), "sizes")
     counts = sizes.groupBy("source", "size").agg(F.count("*").alias("documents"))
     sources = token_targets(
-        counts.groupBy("source").agg(F.sum(F.col("documents") * F.col("size")).alias("source_size"),
-                                     F.sum(F.col("documents") * F.col("size") * F.col("size").cast("double")).alias("squares")
-                                     ).drop("squares"), weights, share, most)
+        counts.groupBy("source").agg(F.sum(F.col("documents") * F.col("size")).alias("source_size")), weights, share, most)
     cells = stored(counts.join(bounded_broadcast(sources).withColumnRenamed("source", "name"),
                                F.col("source").eqNullSafe(F.col("name"))).drop("name")
                    .withColumn("relative_size", F.col("size") * F.sum(F.col("documents")).over(Window.partitionBy("source_rank"))
@@ -171,6 +169,6 @@ def mixed(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SH
           most: int = MOST_COPIES) -> DataFrame:
     """``docs`` with each row as often as the mix takes it, columns unchanged."""
     plan, _ = mixing_plan(docs, weights, share, most)
-    keyed = docs.select(F.struct(*docs.columns).alias("row"), F.col("source"), *(c.alias(n) for n, c in _keys(docs).items()))
+    keyed = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col("source"), *(c.alias(n) for n, c in _keys(docs).items()))
     return (with_copies(keyed, plan).where("copies > 0")
             .select("row", F.explode(F.sequence(F.lit(1).cast("long"), "copies")).alias("copy")).select("row.*"))

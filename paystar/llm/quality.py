@@ -75,10 +75,11 @@ def statistics(texts: pa.Array) -> np.ndarray:
 
 def grow(x: np.ndarray, y: np.ndarray, trees: int, depth: int, rate: float, least: float = 5.0) -> Trees:
     """Boost ``trees`` trees on the logistic loss of labels 0 and 1."""
-    share = float(np.clip(y.mean(), 0.001, 0.999)) if len(y) else 0.5
+    share = float(np.clip(y.mean(), 1e-6, 1 - 1e-6)) if len(y) else 0.5
     start = float(np.log(share / (1 - share)))
     inner, leaves = (1 << depth) - 1, 1 << depth
-    if share in (0.001, 0.999) or not len(y):
+    least *= share * (1 - share)  # both sides of a split weigh as much as so many rows did at the start
+    if not len(y) or y.min() == y.max():
         return Trees(start, np.zeros((0, inner), np.int64), np.zeros((0, inner)), np.zeros((0, leaves)))
     edges = np.quantile(x, np.linspace(0, 1, BINS + 1)[1:-1], axis=0)
     binned = np.column_stack([np.searchsorted(edges[:, j], x[:, j]) for j in range(x.shape[1])])
@@ -96,7 +97,7 @@ def grow(x: np.ndarray, y: np.ndarray, trees: int, depth: int, rate: float, leas
                     for v in (slope, curve)]
             (left_s, left_c), (all_s, all_c) = sums, (s[:, :, -1:] for s in sums)
             gain = left_s ** 2 / (left_c + 1) + (all_s - left_s) ** 2 / (all_c - left_c + 1) - all_s ** 2 / (all_c + 1)
-            gain[(left_c < least / 4) | (all_c - left_c < least / 4)] = 0
+            gain[(left_c < least) | (all_c - left_c < least)] = 0
             gain = gain[:, :, :-1].reshape(width, -1)
             best = gain.argmax(axis=1)
             feature, cut = best // (BINS - 1), best % (BINS - 1)

@@ -36,4 +36,4 @@ def test_one_of_equal_rows_stays(spark):
 def test_directory_splits_full_buckets_only():
     slots = exact.directory({0: 9, 1: 1, 8: 2}, capacity=9, most_bits=4)
     assert len(slots) == 16 and slots[0] != slots[1] and len(set(slots[8:])) == 1
-    assert exact.directory({}, 5) == [0]
+    assert exact.directory({}, 5, 3) == [0]

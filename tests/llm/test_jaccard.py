@@ -63,3 +63,19 @@ def test_copies_of_other_spelling_keep_their_near_duplicate(spark):
     rows = jaccard.similar_documents(docs).collect()
     assert sorted((r["doc_id"], r["group_id"], r["links"]) for r in rows) == [(i, 0, 8) for i in range(9)]
     assert [r["doc_id"] for r in jaccard.one_of_each(docs).collect()] == [0]
+
+
+def test_a_chain_of_loosely_similar_texts_has_no_links(spark):
+    parts = [words(60, seed) for seed in range(60)]
+    texts = [" ".join(a + b) for a, b in zip(parts, parts[1:])]
+    rows = jaccard.similar_documents(documents(spark, texts)).collect()
+    assert all(r["links"] == 0 and r["group_id"] == r["doc_id"] for r in rows)
+
+
+def test_long_texts_are_compared_whole(spark):
+    base = words(200_000, 9)
+    texts = [" ".join(base), " ".join(base[:170_000] + words(30_000, 10)), " ".join(base[:100_000] + words(100_000, 11))]
+    rows = jaccard.similar_documents(documents(spark, texts)).collect()
+    assert sorted((r["group_id"], r["links"]) for r in rows) == [(0, 0), (1, 0), (2, 0)]
+    near = [texts[0], " ".join(base[:190_000] + words(10_000, 10))]
+    assert [r["links"] for r in jaccard.similar_documents(documents(spark, near)).collect()] == [1, 1]

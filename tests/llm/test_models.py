@@ -35,3 +35,11 @@ def test_odd_rows_get_a_score(spark, model):
         scores = [r["score"] for r in model.score(docs, model.train(docs, known)).collect()]
         assert len(scores) == 6 and all(0 <= s <= 1 for s in scores)
     assert model.score(docs.limit(0), model.train(docs, labels)).count() == 0
+
+
+def test_trees_learn_a_rare_label():
+    rng = np.random.default_rng(1)
+    x, y = rng.normal(size=(20_000, 5)), np.zeros(20_000)
+    y[:15], x[:15, 3] = 1, 9
+    chances = quality.predict(quality.grow(x, y, trees=60, depth=4, rate=0.15), x)
+    assert chances[:15].min() > 2 * chances[15:].max()
