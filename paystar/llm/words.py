@@ -125,8 +125,13 @@ def word_hashes(raw: np.ndarray, at: np.ndarray, lead: int = 0) -> tuple[np.ndar
 
 def byte_run_hashes(raw: np.ndarray) -> Callable[[np.ndarray, np.ndarray | int], np.ndarray]:
     """A function (starts, lengths) that hashes runs of bytes of a slice, each in constant time."""
-    up, down = _POWERS.upto(len(raw))
-    total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_BYTE_VALUES[raw] * up)))
+    return run_hashes(_BYTE_VALUES[raw])
+
+
+def run_hashes(values: np.ndarray) -> Callable[[np.ndarray, np.ndarray | int], np.ndarray]:
+    """The same for runs of any 64-bit values."""
+    up, down = _POWERS.upto(len(values))
+    total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(values * up)))
     return lambda starts, lengths: (total[starts + lengths] - total[starts]) * down[starts]
 
 
