@@ -183,7 +183,6 @@ def apply_removal_requests(spark: SparkSession, tables: str) -> DataFrame:
     """Judge the removal requests and write both dimensions without the removed keys."""
     star = _star(spark, tables)
     decisions, after = integrity.apply_removal_requests(read_table(spark, tables, "removal_requests"), star)
-    decisions = stored(decisions, "decisions")
     out = new_work_dir(spark, "removals")
     after.beneficiaries.write.parquet(table_path(out, "beneficiaries"))
     after.municipalities.write.parquet(table_path(out, "municipalities"))
@@ -487,7 +486,7 @@ def payment_anomaly_scoring(spark: SparkSession, tables: str) -> DataFrame:
 
 def publish_flat_extract(spark: SparkSession, tables: str) -> DataFrame:
     """Write the star as raw-layout text files by state and month; return the published rows."""
-    flat = flatfiles.to_flat_rows(_star(spark, tables))
+    flat = stored(flatfiles.to_flat_rows(_star(spark, tables)), "flat-rows")
     flatfiles.write_payment_files(flat, f"{new_work_dir(spark, 'extract')}/payments")
     return flat
 

@@ -291,12 +291,12 @@ def top_average_payment(star: Star, focus_states: Sequence[str] = FOCUS_STATES,
                         k: int = 10) -> DataFrame:
     """Top municipality names by mean payment, for focus states and nationwide.
 
-    Both lists come from one aggregate; each is cut with ``orderBy().limit()``
+    Both lists come from one stored aggregate, a row per municipality name; each is cut with ``orderBy().limit()``
     (a per-partition top-k merge), then ranked over its k rows, which gives
     the global rank because every higher mean is inside the cut.
     """
-    groups = located_in_year(star, year, ("municipality_name", "state")).groupBy(
-        "municipality_name", "state").agg(decimal_mean().alias("mean"))
+    groups = stored(located_in_year(star, year, ("municipality_name", "state")).groupBy(
+        "municipality_name", "state").agg(decimal_mean().alias("mean")), "municipality-means")
     order = [F.col("mean").desc(), F.col("municipality_name"), F.col("state")]
 
     def top(category: str, df: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paystar.operators.joins import bounded_broadcast
 from paystar.schema import MONEY, RAW_FIELDS, RAW_FILE, Star
 
 FILE_OPTIONS = {"sep": ";", "encoding": "UTF-8", "header": "true"}
@@ -32,7 +33,7 @@ def to_flat_rows(star: Star) -> DataFrame:
     """Payments with both dimension rows, as text in the raw layout (decimal comma)."""
     people = star.beneficiaries.select("beneficiary_id", "beneficiary_name", "tax_id")
     places = star.municipalities.select("municipality_id", "municipality_name", "state")
-    rows = star.payments.join(people, "beneficiary_id").join(F.broadcast(places), "municipality_id")
+    rows = star.payments.join(people, "beneficiary_id").join(bounded_broadcast(places), "municipality_id")
     amount = F.replace(F.col("amount").cast(MONEY).cast("string"), F.lit("."), F.lit(","))
     return rows.select(
         F.date_format("posting_month", "yyyy-MM-dd").alias("posting_month"),

@@ -6,6 +6,10 @@ All rows are made up for these tests.
 from __future__ import annotations
 
 import datetime as dt
+import os
+import random
+import subprocess
+import sys
 import unicodedata
 from collections import defaultdict
 from decimal import Decimal
@@ -13,7 +17,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from paystar.operators import corrections, monthly_cycle, people, snapshots, warehouse
+from paystar.operators import corrections, integrity, monthly_cycle, people, snapshots, warehouse
 from paystar.operators.load import LoadError
 from paystar.plans import exits
 from paystar.schema import PAYMENTS, STAGING, STAR_TABLES, Star, read_staging, read_star
@@ -241,3 +245,52 @@ def test_exit_risk_without_history(spark):
     one = spark.createDataFrame([(1, dt.date(2024, 5, 1), dt.date(2024, 5, 20), 1, 7, Decimal("5.00"))] * 2, PAYMENTS)
     assert rows(exits.programme_exit_risk(one)) == [(7, dt.date(2024, 5, 1), None, 0.5)]
     assert exits.programme_exit_risk(one.limit(0)).isEmpty()
+
+
+# ---------------------------------------------------------------- recodes, and sessions without settings
+
+def plain_recodes(codes: set, requests: dict) -> dict:
+    """Judge requests one after the other: (accepted, municipalities moved) by request."""
+    out = {}
+    for number, pairs in sorted(requests.items()):
+        moves = dict(pairs)
+        after = [moves.get(c, c) for c in codes]
+        out[number] = (len(moves) == len(set(pairs)) and len(set(after)) == len(after), 0)
+        if out[number][0]:
+            out[number] = (True, sum(moves.get(c, c) != c for c in codes))
+            codes = set(after)
+    return out
+
+
+@pytest.mark.parametrize("seed", range(2))
+def test_recodes_in_rounds_equal_one_after_the_other(spark, seed):
+    draw = random.Random(seed)
+    codes = range(1, 41)
+    requests = {n: [(draw.randint(1, 60), draw.randint(1, 60)) for _ in range(draw.choice([1, 1, 2]))] for n in range(1, 25)}
+    requests |= {90: [(1, 2), (2, 1)], 91: [(3, 3)], 92: [(4, 70), (4, 71)]}
+    star = Star(municipalities=spark.createDataFrame([(c, f"M{c}", "MG") for c in codes], "municipality_id int, municipality_name string, state string"),
+                beneficiaries=empty_star(spark).beneficiaries,
+                payments=spark.createDataFrame([(c, dt.date(2024, 1, 1), dt.date(2024, 1, 1), c, 1, Decimal(c)) for c in codes], PAYMENTS))
+    recodes = spark.createDataFrame([(n, a, b, dt.datetime(2025, 1, 1)) for n, pairs in requests.items() for a, b in pairs],
+                                    "request_id long, old_municipality_id int, new_municipality_id int, requested_at timestamp")
+    decisions, after = integrity.apply_municipality_recodes(spark, recodes, star)
+    want = plain_recodes(set(codes), requests)
+    assert {r["request_id"]: (r["accepted"], r["municipalities_moved"]) for r in decisions.collect()} == want
+    assert all(r["municipalities_moved"] == r["payments_moved"] for r in decisions.collect())
+    names = {r["municipality_id"]: int(r["municipality_name"][1:]) for r in after.municipalities.collect()}
+    assert {r["municipality_id"]: r["payment_id"] for r in after.payments.collect()} == names
+
+
+def test_jobs_need_no_checkpoint_folder_in_a_local_session(data_root, tmp_path):
+    script = """
+import sys
+from pyspark.sql import SparkSession
+from paystar import jobs
+spark = SparkSession.builder.master("local[4]").config("spark.ui.enabled", "false").config("spark.sql.shuffle.partitions", "4").getOrCreate()
+assert not spark.conf.get("spark.checkpoint.dir", None)
+for job in (jobs.median_from_counts, jobs.apply_count_delta, jobs.apply_removal_requests, jobs.counter_drift):
+    job(spark, sys.argv[1]).collect()
+"""
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    subprocess.run([sys.executable, "-c", script, f"{data_root}/sf0.001"], check=True, cwd=root, timeout=300,
+                   env={**os.environ, "SPARK_CONF_DIR": str(tmp_path)})
