@@ -43,8 +43,14 @@ SPLITS = 12
 
 
 def _squared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Squared distance of every row of ``a`` to every row of ``b``, in whole numbers."""
-    return (a * a).sum(axis=1)[:, None] + (b * b).sum(axis=1) - 2 * (a @ b.T)
+    """Squared distance of every row of ``a`` to every row of ``b``, in whole numbers.
+
+    Floating-point products are several times faster, and exact while all sums stay below 2 ** 53.
+    """
+    largest = max(int(np.abs(a).max(initial=0)), int(np.abs(b).max(initial=0)))
+    if 4 * largest * largest * a.shape[1] < 1 << 53:
+        a, b = a.astype(float), b.astype(float)
+    return ((a * a).sum(axis=1)[:, None] + (b * b).sum(axis=1) - 2 * (a @ b.T)).astype(np.int64)
 
 
 class EntryTree:

@@ -169,6 +169,7 @@ def mixed(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SH
           most: int = MOST_COPIES) -> DataFrame:
     """``docs`` with each row as often as the mix takes it, columns unchanged."""
     plan, _ = mixing_plan(docs, weights, share, most)
-    keyed = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col("source"), *(c.alias(n) for n, c in _keys(docs).items()))
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")  # names may hold dots
+    keyed = docs.select(row, "source", *(c.alias(n) for n, c in _keys(docs).items()))
     return (with_copies(keyed, plan).where("copies > 0")
             .select("row", F.explode(F.sequence(F.lit(1).cast("long"), "copies")).alias("copy")).select("row.*"))

@@ -168,4 +168,5 @@ def without_toxic(docs: DataFrame, model: SparseModel, threshold: float) -> Data
         for batch in batches:
             yield batch.filter(pa.array(_scores(batch.column(text), model, table) < threshold))
 
-    return docs.mapInArrow(run, docs.schema)
+    numbered = docs.toDF(*(f"c{i}" for i in range(len(docs.columns))))  # names may hold dots
+    return numbered.mapInArrow(run, numbered.schema).toDF(*docs.columns)
