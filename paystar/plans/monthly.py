@@ -15,6 +15,7 @@ from paystar.functions.dates import month_index, month_start, months_between_mon
 from paystar.operators.joins import bounded_broadcast, with_municipality
 from paystar.plans.common import money_sum, pct
 from paystar.schema import MONEY_TOTAL, Star
+from paystar.session import stored
 
 
 def latest_month(payments: DataFrame):
@@ -161,7 +162,7 @@ def refresh_month_summary(summary_path: str, payments: DataFrame, batch: DataFra
     Returns the stored summary after the refresh.
     """
     spark = batch.sparkSession
-    stored = spark.read.parquet(summary_path)
+    summary = spark.read.parquet(summary_path)
     cols = ["municipality_id", "month", "payments", "beneficiaries", "total_amount",
             "first_posting_month", "last_posting_month"]
     touched = batch.select("municipality_id", month_start("reference_month").alias("month")).distinct()
@@ -172,7 +173,7 @@ def refresh_month_summary(summary_path: str, payments: DataFrame, batch: DataFra
                .select(*batch.columns).withColumn("month", month_start("reference_month"))
                .join(touched, ["municipality_id", "month"], "left_semi").drop("month"))
     recomputed = municipality_month_summary(history.unionByName(batch))
-    kept = (stored.join(F.broadcast(touched_months), "month", "left_semi")
+    kept = (summary.join(F.broadcast(touched_months), "month", "left_semi")
             .join(touched, ["municipality_id", "month"], "left_anti"))
     rewrite = kept.select(*cols).unionByName(recomputed.select(*cols)).checkpoint(eager=True)
     (rewrite.repartition("month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -217,12 +218,12 @@ FROM g LEFT JOIN r USING (cohort_month, months_after)
 def entries_and_exits_by_month(star: Star) -> DataFrame:
     """Per state and month: active people, entries, returns after a gap, and exits.
 
-    Works on distinct (state, person, month) rows; the per-person window sees
-    at most one row per calendar month.
+    Works on distinct (state, person, month) rows, stored once for the counts and the
+    events; the per-person window sees at most one row per calendar month.
     """
-    active = (with_municipality(star.payments, star.municipalities)
-              .select("state", "beneficiary_id", month_start("reference_month").alias("month")).distinct()
-              .withColumn("idx", month_index("month")))
+    active = stored(with_municipality(star.payments, star.municipalities)
+                    .select("state", "beneficiary_id", month_start("reference_month").alias("month")).distinct()
+                    .withColumn("idx", month_index("month")), "active-months")
     w = Window.partitionBy("state", "beneficiary_id").orderBy("idx")
     flagged = active.select("state", "beneficiary_id", "month", "idx",
                             F.lag("idx").over(w).alias("prev"), F.lead("idx").over(w).alias("next"))
