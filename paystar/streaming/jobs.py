@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from paystar.functions.raw import cast_code, cast_id, has_id, parse_amount, parse_date
-from paystar.operators.counters import beneficiary_counts_full
+from paystar.operators.counters import beneficiary_counts_full, first_municipality
 from paystar.operators.integrity import check_required_columns, unparseable_staging_rows
 from paystar.operators.joins import bounded_broadcast
 from paystar.operators.load import LoadError, assign_payment_ids, build_payments, new_beneficiaries, new_municipalities
@@ -49,54 +49,55 @@ def stream_beneficiary_counts(spark: SparkSession, source: str, star: Star, out_
                               max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Keep the per-municipality counter current as raw rows arrive.
 
-    Each micro-batch stores the first sighting (earliest arrival, then
-    lowest reference month, then lowest code) of every new person it
-    contains, the codes it adds and the people it appends to the dimension.
-    It then carries the previous counter on: a person never seen before counts
-    where first sighted, and one whom this batch places earlier moves there.  Only
-    earlier batches are read, so replays are harmless and the result does not
-    depend on how rows were batched.
+    A person absent from the dimension counts where first sighted: earliest arrival,
+    then lowest reference month, then lowest code.  First sightings live in the
+    query's state, which also knows in which batch a person or a new code came up, so a
+    batch adds its newcomers to the previous counter without reading what earlier
+    ones stored.  Only when a later batch places somebody earlier is that person's
+    former municipality looked up, to move the count.  Replays rewrite their own
+    output, and the result does not depend on how rows were batched.
     """
-    base_path = f"{out_root}/base_counts"
+    base_path, sightings, counts = (f"{out_root}/{t}" for t in ("base_counts", "sightings", "counts"))
     if not path_exists(spark, f"{base_path}/_SUCCESS"):
         beneficiary_counts_full(star).write.mode("overwrite").parquet(base_path)
-    known = star.beneficiaries.select("beneficiary_id")
-    sightings, places, people, counts = (f"{out_root}/{t}" for t in
-                                         ("sightings", "new_municipalities", "new_beneficiaries", "counts"))
+
+    stream = staging_stream(spark, source, max_files_per_trigger)
+    people = _typed_kept(stream).join(star.beneficiaries.select("beneficiary_id"), "beneficiary_id", "left_anti")
+    places = (stream.select(cast_code("municipality_id", strict=True).alias("municipality_id"))
+              .join(bounded_broadcast(star.municipalities.select("municipality_id")), "municipality_id", "left_anti")
+              .withColumn("new_code", F.col("municipality_id")))
+    # One timestamp holds for a whole batch, and a replayed batch gets the same one again.
+    this_batch = F.current_timestamp()
+    first = F.min(F.struct("received_at", "reference_month", "municipality_id", "batch_at"))
+    seen = (people.select("beneficiary_id", "received_at", "reference_month", "municipality_id", "beneficiary_name", "tax_id")
+            .unionByName(places, allowMissingColumns=True).withColumn("batch_at", this_batch)
+            .groupBy("beneficiary_id", "new_code").agg(
+                first.alias("first"), F.min("batch_at").alias("since"),
+                F.min(F.struct("beneficiary_name", F.col("tax_id").isNull().alias("no_tax"), "tax_id")).alias("who")))
+    placed = seen.where(F.col("first.batch_at") == this_batch).select(
+        "beneficiary_id", "first.received_at", "first.reference_month", "first.municipality_id",
+        "who.beneficiary_name", "who.tax_id", (F.col("since") == this_batch).alias("is_new"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            rows = _typed_kept(batch).join(known, "beneficiary_id", "left_anti")
-            seen = rows.groupBy("beneficiary_id").agg(
-                F.min(F.struct("received_at", "reference_month", "municipality_id")).alias("first"),
-                F.min(F.struct("beneficiary_name", F.col("tax_id").isNull().alias("no_tax"), "tax_id")).alias("who"))
-            write_batch(seen.select("beneficiary_id", "first.received_at", "first.reference_month",
-                                    "first.municipality_id", "who.beneficiary_name", "who.tax_id"),
-                        sightings, batch_id)
-            write_batch(new_municipalities(batch, star.municipalities), places, batch_id)
-            mine = spark.read.parquet(f"{sightings}/batch_id={batch_id}")
-            first = F.min(F.struct("received_at", "reference_month", "municipality_id"))
-            before = (with_earlier(mine.where("false"), sightings, batch_id)
-                      .join(bounded_broadcast(mine.select("beneficiary_id")), "beneficiary_id", "left_semi")
-                      .groupBy("beneficiary_id").agg(first.alias("before")))
-            placed = (mine.withColumn("now", F.struct("received_at", "reference_month", "municipality_id"))
-                      .join(before, "beneficiary_id", "left"))
-            write_batch(placed.where("before is null").select(*BENEFICIARIES.fieldNames()), people, batch_id)
-            moved = placed.where("before is null or now < before")
-            previous = spark.read.parquet(f"{counts}/batch_id={batch_id - 1}" if batch_id else base_path)
-            changes = [spark.read.parquet(f"{places}/batch_id={batch_id}").select("municipality_id", F.lit(0)),
-                       moved.select("now.municipality_id", F.lit(1)),
-                       moved.where("before is not null").select("before.municipality_id", F.lit(-1))]
-            counter = reduce(DataFrame.union, changes, previous.select("municipality_id", "beneficiary_count"))
-            write_batch(counter.groupBy("municipality_id").agg(F.sum("beneficiary_count").alias("beneficiary_count")),
-                        counts, batch_id)
-            join_batches(spark, sightings, batch_id)
-        finally:
-            batch.unpersist()
+        write_batch(batch, sightings, batch_id)
+        mine = spark.read.schema(batch.schema).parquet(f"{sightings}/batch_id={batch_id}")
+        previous = spark.read.parquet(f"{counts}/batch_id={batch_id - 1}" if batch_id else base_path)
+        changes = [mine.select("municipality_id", F.when(F.col("beneficiary_id").isNull(), 0).otherwise(1))]
+        moved = mine.where("not is_new").select("beneficiary_id")
+        if not moved.isEmpty():
+            changes.append(_former_places(spark, sightings, batch_id, moved).select("municipality_id", F.lit(-1)))
+        counter = reduce(DataFrame.union, changes, previous.select("municipality_id", "beneficiary_count"))
+        write_batch(counter.groupBy("municipality_id").agg(F.sum("beneficiary_count").alias("beneficiary_count")),
+                    counts, batch_id)
 
-    stream = staging_stream(spark, source, max_files_per_trigger)
-    return _start(stream.writeStream.foreachBatch(process), checkpoint, available_now)
+    return _start(placed.writeStream.outputMode("update").foreachBatch(process), checkpoint, available_now)
+
+
+def _former_places(spark: SparkSession, sightings: str, batch_id: int, people: DataFrame) -> DataFrame:
+    """Where each of ``people`` counted before a batch."""
+    earlier = spark.read.parquet(sightings).where(F.col("batch_id") < batch_id)
+    return first_municipality(earlier.join(people, "beneficiary_id", "left_semi"),
+                              ("received_at", "reference_month", "municipality_id"))
 
 
 def stream_beneficiary_counts_result(spark: SparkSession, out_root: str) -> DataFrame:
@@ -109,9 +110,11 @@ def stream_beneficiary_counts_result(spark: SparkSession, out_root: str) -> Data
 
 def stream_beneficiary_dimension(spark: SparkSession, star: Star, out_root: str) -> DataFrame:
     """The beneficiary dimension with the people the stream has appended."""
-    added = read_batches(spark, f"{out_root}/new_beneficiaries")
+    added = read_batches(spark, f"{out_root}/sightings")
     base = star.beneficiaries.select(*BENEFICIARIES.fieldNames())
-    return base if added is None else base.unionByName(added.select(*BENEFICIARIES.fieldNames()))
+    if added is None:
+        return base
+    return base.unionByName(added.where("is_new and beneficiary_id is not null").select(*BENEFICIARIES.fieldNames()))
 
 
 # ---------------------------------------------------------------- new people

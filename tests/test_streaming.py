@@ -149,6 +149,30 @@ def test_a_later_batch_can_place_a_person_earlier(spark, golden, tmp_path):
     assert streams.stream_beneficiary_dimension(spark, star, out).count() == star.beneficiaries.count() + 1
 
 
+def test_counter_batches_do_not_read_earlier_ones(spark, golden, tmp_path, monkeypatch):
+    """Made-up raw rows that land in order of arrival; the last batch also runs a second time."""
+    star, out, ck = golden[1], str(tmp_path / "out"), tmp_path / "ck"
+
+    def unwanted(*_):
+        raise AssertionError("looked up what earlier batches stored")
+
+    monkeypatch.setattr(streams, "_former_places", unwanted)
+    before = dict(map(tuple, beneficiary_counts_full(star).collect()))
+    row = ("2025-01-01", "2025-01-01", "MG")
+    for day, code, person in ((1, "10", "777"), (2, "11", "777"), (3, "9901", ""), (4, "9901", "778"), (4, "11", "1")):
+        line = (f"{day}-{code}.csv", 1, dt.datetime(2025, 2, day), *row, code, "ALFA", None, person, "NEW", "600,00")
+        spark.createDataFrame([line], STAGING).coalesce(1).write.parquet(str(tmp_path / "landing" / f"{day}-{code}.parquet"))
+        run_until_done(streams.stream_beneficiary_counts(spark, str(tmp_path / "landing/*/*.parquet"), star, out, str(ck)))
+    want = before | {10: before[10] + 1, 9901: 1}
+    assert dict(map(tuple, streams.stream_beneficiary_counts_result(spark, out).collect())) == want
+    last = max((ck / "commits").glob("[0-9]*"), key=lambda p: int(p.name))
+    last.unlink()
+    last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
+    run_until_done(streams.stream_beneficiary_counts(spark, str(tmp_path / "landing/*/*.parquet"), star, out, str(ck)))
+    assert dict(map(tuple, streams.stream_beneficiary_counts_result(spark, out).collect())) == want
+    assert streams.stream_beneficiary_dimension(spark, star, out).count() == star.beneficiaries.count() + 2
+
+
 def test_streams_without_a_batch_give_empty_results(spark, tmp_path):
     for result, columns in ((streams.stream_daily_arrivals_result, 5), (streams.stream_monthly_totals_result, 4),
                             (streams.stream_new_beneficiaries_result, 5), (streams.stream_payment_outliers_result, 6)):
