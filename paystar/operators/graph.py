@@ -24,7 +24,10 @@ def connected_components(edges: DataFrame, item: str = "item", key: str = "key")
     number of steps, share a component.  Labels only decrease, so the rounds
     always stop.
     """
-    links = stored(edges.select(F.col(item).alias("item"), F.col(key).alias("key")).distinct(), "links")
+    named = edges.select(F.col(item).alias("item"), F.col(key).alias("name"))
+    # The smallest item of a key stands for it from here on, so that no round shuffles long keys.
+    stand_ins = named.groupBy("name").agg(F.min("item").alias("key"))
+    links = stored(named.join(stand_ins, "name").select("item", "key").distinct(), "links")
     labels = links.select("item", F.col("item").alias("label")).distinct()
     while True:
         key_min = links.join(labels, "item").groupBy("key").agg(F.min("label").alias("key_label"))
