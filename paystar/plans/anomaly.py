@@ -25,34 +25,36 @@ from paystar.session import stored
 
 
 def _loo_z(value: F.Column, n: str, s: str, ss: str) -> F.Column:
-    """z-score of ``value`` against the other n - 1 values of its group (NULL below 3 values)."""
+    """z-score of ``value``, in cents, against the other n - 1 values of its group (NULL below 3 values)."""
     n1 = F.col(n) - 1
     mean = (F.col(s) - value) / n1
     var = (F.col(ss) - value * value) / n1 - mean * mean
     sd = F.sqrt(F.greatest(var, F.lit(0.0)))
-    return F.when(F.col(n) >= 3, (value - mean) / F.greatest(sd, F.lit(1.0)))
+    return F.when(F.col(n) >= 3, (value - mean) / F.greatest(sd, F.lit(100.0)))
 
 
 def payment_anomaly_scoring(star: Star) -> DataFrame:
     """Every payment with its feature scores, a combined ``anomaly_score`` and its main reason."""
+    # Sums of whole cents are exact, so no score depends on the order of the rows.
     p = star.payments.select("payment_id", "beneficiary_id", "municipality_id", "posting_month",
                              "reference_month", "amount",
-                             F.col("amount").cast("double").alias("a"),
+                             (F.col("amount") * 100).cast("double").alias("a"),
                              months_between_months("posting_month", "reference_month").alias("lag_months"),
-                             F.year("reference_month").alias("ref_year"))
+                             F.year("reference_month").alias("ref_year"), month_start("reference_month").alias("m"))
+    sums = [F.count(F.lit(1)).alias("n"), F.sum("a").alias("s"), F.sum(F.col("a") * F.col("a")).alias("ss")]
+    # Places and lags share one pass over the payments; its result has a few rows for each municipality.
+    booked = stored(p.groupBy("municipality_id", "ref_year", "lag_months").agg(*sums), "booked")
+    place = booked.groupBy("municipality_id", "ref_year").agg(
+        F.sum("n").alias("mn"), F.sum("s").alias("ms"), F.sum("ss").alias("mss"))
+    lag = booked.groupBy("lag_months").agg(F.sum("n").alias("ln"))
+    lag = lag.select("lag_months", (-F.log10(F.col("ln") / F.sum("ln").over(Window.partitionBy()))).alias("lag_rarity"))
     person = p.groupBy("beneficiary_id").agg(
         F.count(F.lit(1)).alias("pn"), F.sum("a").alias("ps"), F.sum(F.col("a") * F.col("a")).alias("pss"))
-    place = p.groupBy("municipality_id", "ref_year").agg(
-        F.count(F.lit(1)).alias("mn"), F.sum("a").alias("ms"), F.sum(F.col("a") * F.col("a")).alias("mss"))
-    lag = p.groupBy("lag_months").agg(F.count(F.lit(1)).alias("ln"))
-    lag = lag.withColumn("lag_rarity", -F.log10(F.col("ln") / F.sum("ln").over(Window.partitionBy())))
     person_place = p.groupBy("beneficiary_id", "municipality_id").agg(F.count(F.lit(1)).alias("ppn"))
-    repeats = p.groupBy("beneficiary_id", "municipality_id", month_start("reference_month").alias("m")).agg(
-        F.count(F.lit(1)).alias("repeats"))
-    scored = (p.withColumn("m", month_start("reference_month"))
-              .join(person, "beneficiary_id")
-              .join(bounded_broadcast(stored(place, "places")), ["municipality_id", "ref_year"])
-              .join(bounded_broadcast(stored(lag.select("lag_months", "lag_rarity"), "lags")), "lag_months")
+    repeats = p.groupBy("beneficiary_id", "municipality_id", "m").agg(F.count(F.lit(1)).alias("repeats"))
+    scored = (p.join(person, "beneficiary_id")
+              .join(bounded_broadcast(place), ["municipality_id", "ref_year"])
+              .join(bounded_broadcast(lag), "lag_months")
               .join(person_place, ["beneficiary_id", "municipality_id"])
               .join(repeats, ["beneficiary_id", "municipality_id", "m"]))
     z_person = F.coalesce(_loo_z(F.col("a"), "pn", "ps", "pss"), F.lit(0.0))
