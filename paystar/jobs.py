@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paystar.functions.dates import in_year
-from paystar.operators import corrections, counters, integrity, load, monthly_cycle, warehouse
+from paystar.operators import corrections, counters, integrity, load, monthly_cycle, person_buckets, warehouse
 from paystar.operators import people as people_operators
 from paystar.plans import anomaly, distribution, exits, forecast, monthly, people, quality, reports, rollups, spend_change
 from paystar.plans import staging as staging_plans
@@ -52,6 +52,15 @@ def payment_history(spark: SparkSession, tables: str, beneficiary_id: int | None
     return reports.payment_history(star, beneficiary_id, municipality_id, year)
 
 
+def payment_history_from_buckets(spark: SparkSession, tables: str, year: int = 2024) -> DataFrame:
+    """Keep the payments in buckets by person, then answer ``payment_history`` from one bucket of each month."""
+    star = _star(spark, tables)
+    folder = new_work_dir(spark, "payments_by_person")
+    table = folder.rsplit("/", 1)[1].replace("-", "_")
+    by_person = person_buckets.save_by_person(star.payments, table, folder)
+    return reports.payment_history(star.replace(payments=by_person), *history_subject(star, year), year)
+
+
 def pareto_by_state(spark: SparkSession, tables: str, year: int = 2024) -> DataFrame:
     return reports.pareto_by_state(_star(spark, tables), year)
 

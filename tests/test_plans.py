@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from paystar import jobs
+from paystar.operators.person_buckets import save_by_person
 
 REPORTS = ["pareto_by_state", "payment_outliers", "state_statistics", "payment_bands", "top_average_payment",
            "monthly_spend_by_state", "beneficiary_tenure", "amount_quartiles_by_state", "spend_gini_by_state",
@@ -36,3 +37,28 @@ def test_scan_reads_only_needed_columns(spark, data_root):
 def test_dimension_is_broadcast_not_shuffled(spark, data_root):
     plan = _plan(jobs.pareto_by_state(spark, f"{data_root}/sf0.001"))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_history_opens_one_bucket_by_person(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+    found = jobs.payment_history_from_buckets(spark, tables)
+    # Plans name the buckets only while Spark may not swap the scan for one that splits files; both skip the others.
+    setting = "spark.sql.sources.bucketing.autoBucketedScan.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        plan = _plan(found)
+    finally:
+        spark.conf.unset(setting)
+    assert "SelectedBucketsCount: 1 out of 16" in plan
+    rows = found.collect()
+    assert rows and sorted(rows) == sorted(jobs.payment_history(spark, tables).collect())
+
+
+def test_buckets_grow_by_appended_months(spark, golden, tmp_path):
+    payments = golden[1].payments
+    for months in ("reference_month < '2024-03-01'", "reference_month >= '2024-03-01'"):
+        table = save_by_person(payments.where(months), "payments_in_two_steps", str(tmp_path / "payments"), buckets=4)
+    assert sorted(table.collect()) == sorted(payments.select(*table.columns).collect())
+    totals = table.groupBy("beneficiary_id").count()
+    assert totals.count() == payments.select("beneficiary_id").distinct().count()
+    assert "Exchange" not in _plan(totals)
