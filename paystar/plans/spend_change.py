@@ -2,34 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paystar.functions.dates import month_start
 from paystar.operators.joins import with_municipality
+from paystar.plans.common import dealt_by
 from paystar.schema import MONEY_TOTAL, Star
 
 
 def spend_change_drivers(star: Star) -> DataFrame:
     """One row per state and month with a payment in that month or the one before.
 
-    Payments are first summed per person, state and month.  Each sum counts as the current
-    amount of its month and as the previous amount of the next, so that all that is needed
+    Payments are dealt by person and summed per person, state and month.  Each sum counts as the
+    current amount of its month and as the previous amount of the next, so that all that is needed
     about a person in a month, in every state, meets in one group of a few rows.
     """
-    sums = (with_municipality(star.payments, star.municipalities)
-            .groupBy("beneficiary_id", "state", month_start("reference_month").alias("month")).agg(F.sum("amount").alias("amount")))
-    span = star.payments.join(star.municipalities.select("municipality_id"), "municipality_id", "left_semi").agg(
-        F.trunc(F.min("reference_month"), "month"), F.trunc(F.max("reference_month"), "month")).first()
+    first, last, known = star.payments.join(star.municipalities.select("municipality_id"), "municipality_id", "left_semi").agg(
+        F.trunc(F.min("reference_month"), "month"), F.trunc(F.max("reference_month"), "month"), F.count(F.lit(1))).first()
+    payments = with_municipality(star.payments, star.municipalities).select(
+        "beneficiary_id", "state", month_start("reference_month").alias("month"), "amount")
+    sums = dealt_by(payments, known, "beneficiary_id").groupBy("beneficiary_id", "state", "month").agg(F.sum("amount").alias("amount"))
     none = F.lit(None).cast(MONEY_TOTAL)
-    sides = sums.select("beneficiary_id", "month", "state", F.col("amount").alias("current"), none.alias("previous")).unionByName(
-        sums.select("beneficiary_id", F.add_months("month", 1).alias("month"), "state", none.alias("current"), F.col("amount").alias("previous")))
-    places = (sides.where((F.col("month") > F.lit(span[0])) & (F.col("month") <= F.lit(span[1])))
+    sides = sums.select("beneficiary_id", "state", F.inline(F.array(
+        F.struct("month", F.col("amount").alias("current"), none.alias("previous")),
+        F.struct(F.add_months("month", 1).alias("month"), none.alias("current"), F.col("amount").alias("previous")))))
+    places = (sides.where((F.col("month") > F.lit(first)) & (F.col("month") <= F.lit(last)))
               .groupBy("beneficiary_id", "month", "state").agg(F.max("current").alias("current"), F.max("previous").alias("previous")))
-    people = places.groupBy("beneficiary_id", "month").agg(
-        F.collect_list(F.struct("state", "current", "previous")).alias("places"),
-        F.count("current").alias("paid_now"), F.count("previous").alias("paid_before"))
-    rows = people.select("month", "paid_now", "paid_before", F.inline("places"))
+    everywhere = Window.partitionBy("beneficiary_id", "month")
+    rows = places.select("*", F.count("current").over(everywhere).alias("paid_now"),
+                         F.count("previous").over(everywhere).alias("paid_before"))
     new, gone = F.col("previous").isNull(), F.col("current").isNull()
 
     def total(amount, condition=F.lit(True)):

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from paystar import jobs
 from paystar.operators.person_buckets import save_by_person
+from paystar.plans import common, spend_change
 
 REPORTS = ["pareto_by_state", "payment_outliers", "state_statistics", "payment_bands", "top_average_payment",
            "monthly_spend_by_state", "beneficiary_tenure", "amount_quartiles_by_state", "spend_gini_by_state",
@@ -62,3 +65,15 @@ def test_buckets_grow_by_appended_months(spark, golden, tmp_path):
     totals = table.groupBy("beneficiary_id").count()
     assert totals.count() == payments.select("beneficiary_id").distinct().count()
     assert "Exchange" not in _plan(totals)
+
+
+@pytest.mark.parametrize("query", [spend_change.spend_change_drivers])
+def test_people_are_dealt_to_small_tasks_before_grouping(spark, golden, monkeypatch, query):
+    star = golden[1]
+    rows = sorted(query(star).collect(), key=str)
+    monkeypatch.setattr(common, "ROWS_PER_TASK", 2)
+    found = query(star)
+    grouped, _, read = _plan(found).partition(", REPARTITION_BY_NUM")
+    tasks = re.search(r"hashpartitioning\(beneficiary_id#\w+, (\d+)\)$", grouped)
+    assert int(tasks[1]) >= 12 and "Aggregate" not in read
+    assert rows and sorted(found.collect(), key=str) == rows
