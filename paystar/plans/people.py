@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from paystar.functions.dates import month_index, month_start
 from paystar.operators.joins import with_municipality
-from paystar.plans.common import money_sum, payments_in_year
+from paystar.plans.common import dealt_by, money_sum, payments_in_year
 from paystar.schema import MONEY_TOTAL, Star
 from paystar.session import stored
 
@@ -155,8 +155,8 @@ GROUP BY p.beneficiary_id HAVING COUNT(DISTINCT p.municipality_id) >= 2
 
 def repeated_instalments(star: Star) -> DataFrame:
     """People paid more than once for one month in one municipality, with the extra amount."""
-    groups = star.payments.groupBy("beneficiary_id", "municipality_id",
-                                   month_start("reference_month").alias("reference_month")).agg(
+    payments = dealt_by(star.payments, star.payments.count(), "beneficiary_id", "municipality_id")
+    groups = payments.groupBy("beneficiary_id", "municipality_id", month_start("reference_month").alias("reference_month")).agg(
         F.count(F.lit(1)).alias("payments"), F.count_distinct("amount").alias("distinct_amounts"),
         money_sum().alias("total_amount"), F.max("amount").alias("_largest"))
     return groups.where(F.col("payments") >= 2).select(

@@ -8,7 +8,7 @@ import pytest
 
 from paystar import jobs
 from paystar.operators.person_buckets import save_by_person
-from paystar.plans import common, spend_change
+from paystar.plans import common, people, spend_change
 
 REPORTS = ["pareto_by_state", "payment_outliers", "state_statistics", "payment_bands", "top_average_payment",
            "monthly_spend_by_state", "beneficiary_tenure", "amount_quartiles_by_state", "spend_gini_by_state",
@@ -67,13 +67,13 @@ def test_buckets_grow_by_appended_months(spark, golden, tmp_path):
     assert "Exchange" not in _plan(totals)
 
 
-@pytest.mark.parametrize("query", [spend_change.spend_change_drivers])
+@pytest.mark.parametrize("query", [spend_change.spend_change_drivers, people.repeated_instalments])
 def test_people_are_dealt_to_small_tasks_before_grouping(spark, golden, monkeypatch, query):
     star = golden[1]
     rows = sorted(query(star).collect(), key=str)
     monkeypatch.setattr(common, "ROWS_PER_TASK", 2)
     found = query(star)
     grouped, _, read = _plan(found).partition(", REPARTITION_BY_NUM")
-    tasks = re.search(r"hashpartitioning\(beneficiary_id#\w+, (\d+)\)$", grouped)
+    tasks = re.search(r"hashpartitioning\(beneficiary_id.*, (\d+)\)$", grouped)
     assert int(tasks[1]) >= 12 and "Aggregate" not in read
     assert rows and sorted(found.collect(), key=str) == rows
