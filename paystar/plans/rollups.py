@@ -2,27 +2,45 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from paystar.functions.dates import in_year, month_start
 from paystar.operators.joins import bounded_broadcast
-from paystar.plans.common import located_in_year, money_sum, payments_in_year, pct
+from paystar.plans.common import dealt_by, located_in_year, money_sum, payments_in_year, pct
 from paystar.schema import MONEY_TOTAL, Star
 
 
 def state_municipality_rollup(star: Star, year: int = 2024) -> DataFrame:
-    """Spend, rows and distinct people per municipality, per state and nationwide, in one pass."""
-    rows = located_in_year(star, year, ("municipality_name", "state"))
-    grouped = rows.groupingSets(
-        [["state", "municipality_id", "municipality_name"], ["state"], []],
-        "state", "municipality_id", "municipality_name").agg(
-        money_sum().alias("total_amount"), F.count(F.lit(1)).alias("payments"),
-        F.count_distinct("beneficiary_id").alias("beneficiaries"), F.grouping_id().alias("_g"))
+    """Spend, rows and distinct people per municipality, per state and nationwide, in one pass.
+
+    Payments are dealt by person and summed per person and municipality.  One of these sums counts
+    the person in each municipality, one in each state and one nationwide, so that the levels only
+    add up numbers and no people are shuffled again.
+    """
+    located = located_in_year(star, year, ("municipality_name", "state")).select(
+        "beneficiary_id", "state", "municipality_id", "municipality_name", "amount")
+    rows = dealt_by(located, payments_in_year(star, year).count(), "beneficiary_id")
+    place = ["state", "municipality_id", "municipality_name"]
+    sums = rows.groupBy("beneficiary_id", *place).agg(F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("payments"))
+
+    def first_in(window: WindowSpec) -> Column:
+        """1 for the first of a known person's sums in the window, else 0."""
+        return ((F.row_number().over(window) == 1) & F.col("beneficiary_id").isNotNull()).cast("bigint")
+
+    in_state = Window.partitionBy("beneficiary_id", "state").orderBy("municipality_id", "municipality_name")
+    anywhere = Window.partitionBy("beneficiary_id").orderBy(*place)
+    people = sums.select(*place, "amount", "payments", F.col("beneficiary_id").isNotNull().cast("bigint").alias("_here"),
+                         first_in(in_state).alias("_in_state"), first_in(anywhere).alias("_anywhere"))
+    grouped = people.groupingSets([place, ["state"], []], *place).agg(
+        money_sum().alias("total_amount"), F.sum("payments").alias("payments"), F.sum("_here").alias("_here"),
+        F.sum("_in_state").alias("_in_state"), F.sum("_anywhere").alias("_anywhere"), F.grouping_id().alias("_g"))
+    beneficiaries = (F.when(F.col("_g") == 0, F.col("_here")).when(F.col("_g") == 3, F.col("_in_state"))
+                     .otherwise(F.col("_anywhere")))
     level = (F.when(F.col("_g") == 0, F.lit("municipality"))
              .when(F.col("_g") == 3, F.lit("state")).otherwise(F.lit("national")))
     return grouped.select(level.alias("level"), "state", "municipality_id", "municipality_name",
-                          "total_amount", "payments", "beneficiaries")
+                          "total_amount", "payments", beneficiaries.alias("beneficiaries"))
 
 
 STATE_MUNICIPALITY_ROLLUP_SQL = """

@@ -8,7 +8,7 @@ import pytest
 
 from paystar import jobs
 from paystar.operators.person_buckets import save_by_person
-from paystar.plans import common, people, spend_change
+from paystar.plans import common, people, rollups, spend_change
 
 REPORTS = ["pareto_by_state", "payment_outliers", "state_statistics", "payment_bands", "top_average_payment",
            "monthly_spend_by_state", "beneficiary_tenure", "amount_quartiles_by_state", "spend_gini_by_state",
@@ -67,7 +67,8 @@ def test_buckets_grow_by_appended_months(spark, golden, tmp_path):
     assert "Exchange" not in _plan(totals)
 
 
-@pytest.mark.parametrize("query", [spend_change.spend_change_drivers, people.repeated_instalments])
+@pytest.mark.parametrize("query", [spend_change.spend_change_drivers, people.repeated_instalments,
+                                   rollups.state_municipality_rollup])
 def test_people_are_dealt_to_small_tasks_before_grouping(spark, golden, monkeypatch, query):
     star = golden[1]
     rows = sorted(query(star).collect(), key=str)
