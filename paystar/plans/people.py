beneficiary_tenure: take all figures of a person from one pass over their months

Symptom: beneficiary_tenure shuffled several times what it read, and read the payments twice.
Evidence: the plan summed payments per person and month twice, once for totals and once for the longest run, dealt each result out by person, and joined the two.
Fix: the step that finds unbroken runs also adds up first and last month, months and amount, so nothing is joined. Payments are still summed per person and month before they move on to the person's task, so one person with very many payments does not fill a task.
Effect: at 1 GB of input CPU 532 -> 504 s, shuffle 2.05 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.29 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 772 -> 638 MB; at 6 GB of input CPU 2320 -> 1672 s, shuffle 14.02 -> 7.40 GB, spill 3.04 -> 0.00 GB, read 3.25 -> 1.76 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 1208 -> 705 MB; with hot keys, at 1 GB of input CPU 498 -> 408 s, shuffle 1.76 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.27 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 705 -> 688 MB.

@@ -7,6 +7,8 @@ month, however many payments a person or a municipality has.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,27 +26,31 @@ def person_months(payments: DataFrame) -> DataFrame:
     ).withColumn("idx", month_index("month"))
 
 
-def _runs(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Longest run of consecutive month indexes per key (gaps and islands)."""
+def _runs(df: DataFrame, keys: list[str], **totals: tuple[Callable, str]) -> DataFrame:
+    """Longest run of consecutive month indexes per key (gaps and islands), and its number of months.
+
+    ``totals`` adds columns over all rows of a key, each given as a function and the column it
+    takes.  It is applied to every run and then to its results, as ``F.min`` and ``F.sum`` can be.
+    """
     w = Window.partitionBy(*keys).orderBy("idx")
     islands = df.withColumn("_island", F.col("idx") - F.row_number().over(w))
-    lengths = islands.groupBy(*keys, "_island").agg(F.count(F.lit(1)).alias("_len"))
-    return lengths.groupBy(*keys).agg(F.max("_len").alias("longest_run"))
+    lengths = islands.groupBy(*keys, "_island").agg(
+        F.count(F.lit(1)).alias("_len"), *(function(column).alias(name) for name, (function, column) in totals.items()))
+    return lengths.groupBy(*keys).agg(
+        F.max("_len").alias("longest_run"), F.sum("_len").alias("months"),
+        *(function(name).alias(name) for name, (function, _) in totals.items()))
 
 
 def beneficiary_tenure(star: Star) -> DataFrame:
     """First and last month, months paid, gap months, longest run and total per person."""
-    months = person_months(star.payments)
-    summary = months.groupBy("beneficiary_id").agg(
-        F.min("month").alias("first_month"), F.max("month").alias("last_month"),
-        F.count(F.lit(1)).alias("months_paid"),
-        (F.max("idx") - F.min("idx") + 1).alias("_span"),
-        F.sum("amount").cast(MONEY_TOTAL).alias("total_amount"))
-    runs = _runs(months, ["beneficiary_id"])
-    return summary.join(runs, "beneficiary_id").select(
-        "beneficiary_id", "first_month", "last_month", "months_paid",
-        (F.col("_span") - F.col("months_paid")).cast("bigint").alias("gap_months"),
-        F.col("longest_run").cast("bigint"), "total_amount")
+    months = person_months(star.payments.where(F.col("beneficiary_id").isNotNull()))
+    people = _runs(months, ["beneficiary_id"], first_month=(F.min, "month"), last_month=(F.max, "month"),
+                   total_amount=(F.sum, "amount"))
+    span = month_index("last_month") - month_index("first_month") + 1
+    return people.select(
+        "beneficiary_id", "first_month", "last_month", F.col("months").alias("months_paid"),
+        (span - F.col("months")).cast("bigint").alias("gap_months"),
+        F.col("longest_run").cast("bigint"), F.col("total_amount").cast(MONEY_TOTAL))
 
 
 BENEFICIARY_TENURE_SQL = """

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
+from decimal import Decimal
 
 import pytest
 
 from paystar import jobs
 from paystar.operators.person_buckets import save_by_person
 from paystar.plans import common, people, rollups, spend_change
+from paystar.schema import PAYMENTS
 
 REPORTS = ["pareto_by_state", "payment_outliers", "state_statistics", "payment_bands", "top_average_payment",
            "monthly_spend_by_state", "beneficiary_tenure", "amount_quartiles_by_state", "spend_gini_by_state",
@@ -67,6 +70,17 @@ def test_buckets_grow_by_appended_months(spark, golden, tmp_path):
     assert "Exchange" not in _plan(totals)
 
 
+def test_tenure_reads_payments_once_and_deals_months_once(spark, golden):
+    may, july = dt.date(2024, 5, 1), dt.date(2024, 7, 1)
+    paid = [(7, may), (7, dt.date(2024, 5, 20)), (7, july), (7, None), (8, None), (None, may)]
+    payments = spark.createDataFrame([(n, may, month, 10, person, Decimal(n)) for n, (person, month) in enumerate(paid)], PAYMENTS)
+    found = people.beneficiary_tenure(golden[1].replace(payments=payments))
+    plan = _plan(found)
+    assert plan.count("Exchange hashpartitioning") == 2 and "Join" not in plan
+    assert sorted(map(tuple, found.collect())) == [
+        (7, may, july, 3, 0, 1, Decimal("6.00")), (8, None, None, 1, None, 1, Decimal("4.00"))]
+
+
 @pytest.mark.parametrize("query", [spend_change.spend_change_drivers, people.repeated_instalments,
                                    rollups.state_municipality_rollup])
 def test_people_are_dealt_to_small_tasks_before_grouping(spark, golden, monkeypatch, query):
