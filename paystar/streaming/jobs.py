@@ -12,7 +12,7 @@ from __future__ import annotations
 from decimal import Decimal
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -252,11 +252,12 @@ def stream_load_star(spark: SparkSession, source: str, star: Star, out_root: str
     Each micro-batch is validated, then writes the municipalities and people
     it adds (relative to the star and all earlier batches), then its
     payments with ids above every earlier id.  Outputs are keyed by batch
-    id, so a replayed batch rewrites the same rows with the same ids.
+    id, so a replayed batch rewrites the same rows with the same ids.  A batch also
+    notes the largest id and the number of all payments after it, so only the
+    first one reads the star's payments.
     """
     mun_t, ben_t, pay_t, ids_t = (f"{out_root}/{t}" for t in
                                   ("municipalities_added", "beneficiaries_added", "payments", "payment_id_marks"))
-    base_max = star.payments.agg(F.max("payment_id")).first()[0] or 0
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -268,17 +269,15 @@ def stream_load_star(spark: SparkSession, source: str, star: Star, out_root: str
             added_m = new_municipalities(batch, municipalities).persist()
             added_b = new_beneficiaries(batch, beneficiaries).persist()
             typed = build_payments(batch)
-            start = spark.read.parquet(f"{ids_t}/batch_id={batch_id - 1}").first()["max_id"] if batch_id else base_max
-            payments = assign_payment_ids(typed, start).persist()
+            last = _payment_mark(spark, ids_t, batch_id - 1) if batch_id else _mark_of(star.payments).first()
+            payments = assign_payment_ids(typed, last["max_id"]).persist()
             incoming = Star(payments=payments, municipalities=added_m, beneficiaries=added_b)
             if check_required_columns(incoming).where(F.col("violations") > 0).limit(1).count():
                 raise LoadError(f"micro-batch {batch_id} breaks required-column or length rules")
             write_batch(added_m, mun_t, batch_id)
             write_batch(added_b, ben_t, batch_id)
             write_batch(payments, pay_t, batch_id, partition_by=("reference_month",))
-            top = payments.agg(F.max("payment_id").alias("max_id")).first()[0]
-            write_batch(spark.createDataFrame([(int(top if top is not None else start),)], "max_id bigint"),
-                        ids_t, batch_id)
+            write_batch(_mark_of(payments, *last), ids_t, batch_id)
             for table in (mun_t, ben_t):
                 join_batches(spark, table, batch_id)
             for df in (added_m, added_b, payments):
@@ -290,15 +289,33 @@ def stream_load_star(spark: SparkSession, source: str, star: Star, out_root: str
     return _start(stream.writeStream.foreachBatch(process), checkpoint, available_now)
 
 
+def _mark_of(payments: DataFrame, max_id: int = 0, rows: int | None = 0) -> DataFrame:
+    """Largest id and number of ``payments`` and those before them; the number is NULL if the earlier one is."""
+    return payments.agg(F.coalesce(F.max("payment_id"), F.lit(max_id)).cast("bigint").alias("max_id"),
+                        (F.lit(rows).cast("bigint") + F.count(F.lit(1))).alias("rows"))
+
+
+def _payment_mark(spark: SparkSession, table: str, batch_id: int) -> Row:
+    """What a batch noted about the payments after it; ``rows`` is NULL in notes that hold the id alone."""
+    return spark.read.schema("max_id bigint, rows bigint").parquet(f"{table}/batch_id={batch_id}").first()
+
+
 def stream_load_star_result(spark: SparkSession, star: Star, out_root: str) -> DataFrame:
     """Final row count of each star table after the streamed load."""
     def added(table: str) -> int:
         rows = read_batches(spark, f"{out_root}/{table}")
         return 0 if rows is None else rows.count()
 
+    marks = f"{out_root}/payment_id_marks"
+    marked = batch_ids(spark, marks)
+    # A load that stopped within a batch may have stored its payments without noting them.
+    complete = marked and marked == batch_ids(spark, f"{out_root}/payments")
+    payments = _payment_mark(spark, marks, marked[-1])["rows"] if complete else None
+    if payments is None:
+        payments = star.payments.count() + added("payments")
     counts = [("municipalities", star.municipalities.count() + added("municipalities_added")),
               ("beneficiaries", star.beneficiaries.count() + added("beneficiaries_added")),
-              ("payments", star.payments.count() + added("payments"))]
+              ("payments", payments)]
     return spark.createDataFrame(counts, "table_name string, rows_after bigint")
 
 

@@ -94,6 +94,22 @@ def test_replayed_micro_batch_is_idempotent(spark, small, tmp_path, monkeypatch)
     assert ids.agg(F.min("payment_id")).first()[0] > star.payments.agg(F.max("payment_id")).first()[0]
 
 
+def test_only_the_first_batch_of_the_load_stream_reads_the_stars_payments(spark, small, tmp_path):
+    star, staging = small
+    out, ck, names = str(tmp_path / "out"), str(tmp_path / "ck"), _sources(staging)
+    landing = _land(staging, str(tmp_path / "landing"), names[:1])
+    run_until_done(streams.stream_load_star(spark, landing, star, out, ck))
+    _land(staging, str(tmp_path / "landing"), names[1:])
+    unread = star.replace(payments=star.payments.where(F.raise_error(F.lit("read again")).cast("boolean")))
+    run_until_done(streams.stream_load_star(spark, landing, unread, out, ck))
+    found = dict(map(tuple, streams.stream_load_star_result(spark, unread, out).collect()))
+    kept = staging.where("beneficiary_id IS NOT NULL AND beneficiary_id <> ''").count()
+    assert found["payments"] == star.payments.count() + kept
+    # Notes may hold the largest id alone; then the payments are counted.
+    spark.createDataFrame([(10**6,)], "max_id bigint").write.mode("overwrite").parquet(f"{out}/payment_id_marks/batch_id=1")
+    assert dict(map(tuple, streams.stream_load_star_result(spark, star, out).collect())) == found
+
+
 def test_stream_monitors_match_batch_totals(spark, small, tmp_path):
     star, staging = small
     landing = _land(staging, str(tmp_path / "landing"), _sources(staging))
